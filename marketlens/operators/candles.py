@@ -155,3 +155,39 @@ def dedup_ticks(ticks: DataFrame) -> DataFrame:
             "delay_seconds"
         ),
     )
+
+
+STORE_KEY = [*KEY, "granularity", "start"]
+REJECT_BAD_START = "start is not a whole number"
+REJECT_BAD_CLOSE = "close is missing or not a number"
+
+
+def candle_rejects(raw: DataFrame) -> DataFrame:
+    """Fetched candles that cannot enter the store, with the reason."""
+    start = parse_whole_number("start")
+    close = parse_decimal("close")
+    reason = F.when(start.isNull(), F.lit(REJECT_BAD_START)).when(close.isNull(), F.lit(REJECT_BAD_CLOSE))
+    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def store_rows(typed: DataFrame) -> DataFrame:
+    """Collapse typed candles to one store row per key, remembering every fetch time."""
+    latest = F.max_by(F.struct(*CANDLE_VALUES, "fetched_at"), F.col("fetched_at"))
+    return typed.groupBy(*STORE_KEY).agg(
+        latest.alias("_v"), F.array_sort(F.collect_set("fetched_at")).alias("fetch_times")
+    ).select(*STORE_KEY, "_v.*", "fetch_times")
+
+
+def merge_store(current: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """Upsert: a later ``fetched_at`` replaces the stored row; fetch times accumulate.
+
+    Associative, commutative and idempotent, so batches may arrive in any
+    order or twice.
+    """
+    both = current.select(*STORE_KEY, *CANDLE_VALUES, "fetched_at", "fetch_times").unionByName(
+        batch_rows.select(*STORE_KEY, *CANDLE_VALUES, "fetched_at", "fetch_times")
+    )
+    latest = F.max_by(F.struct(*CANDLE_VALUES, "fetched_at"), F.col("fetched_at"))
+    return both.groupBy(*STORE_KEY).agg(
+        latest.alias("_v"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("fetch_times")))).alias("fetch_times")
+    ).select(*STORE_KEY, "_v.*", "fetch_times")
