@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import candles as C
 from marketlens.operators import ingest as G
 from marketlens.session import ensure_checkpoint_dir, storage_for
-from marketlens.sources.stored import append_new
+from marketlens.sources.stored import append_new, path_exists
 from marketlens.sources.tables import read_table
 
 DEAD_LETTER_COLUMNS = ["queue", "message_id", "first_received_at", "body", "status_code", "reason"]
@@ -51,14 +51,36 @@ def order_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.order_samples(_classified(spark, data_dir)).select(*G.ORDER_ROW_COLUMNS)
 
 
-def write_candles_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CSV lines of accepted candles, as stored under each product's historical path."""
-    return G.candle_lines(G.flatten_candles(_classified(spark, data_dir)))
+def append_lines(lines: DataFrame, folder: str) -> None:
+    """Append new ``(message_id, pos)`` lines as text under ``provider/product/dataset``.
+
+    A key ledger beside the text objects makes reruns add nothing.
+    """
+    spark = lines.sparkSession
+    ledger = folder + "/_keys"
+    keys = ["message_id", "pos"]
+    if path_exists(spark, ledger):
+        lines = lines.join(spark.read.parquet(ledger).select(*keys), keys, "left_anti")
+    ensure_checkpoint_dir(spark)
+    fresh = lines.checkpoint()
+    fresh.select(*keys).write.mode("append").parquet(ledger)
+    fresh.select("provider", "product_id", "dataset", "line").write.mode("append").partitionBy(
+        "provider", "product_id", "dataset"
+    ).text(folder + "/objects")
+
+
+def write_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV lines of accepted candles, appended under each product's historical path."""
+    lines = G.candle_lines(G.flatten_candles(_classified(spark, data_dir)))
+    append_lines(lines, storage_for(spark, data_dir, "collected_text", "candles"))
+    return lines
 
 
-def write_orders_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LIBSVM lines of accepted orders, as stored under train or validation."""
-    return G.order_lines(G.order_samples(_classified(spark, data_dir)))
+def write_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LIBSVM lines of accepted orders, appended under each product's train or validation path."""
+    lines = G.order_lines(G.order_samples(_classified(spark, data_dir)))
+    append_lines(lines, storage_for(spark, data_dir, "collected_text", "orders"))
+    return lines
 
 
 def map_label(spark: SparkSession, data_dir: str) -> DataFrame:
