@@ -39,12 +39,13 @@ def typed_candles(raw: DataFrame) -> DataFrame:
 def latest_fetch(typed: DataFrame, key: list[str]) -> DataFrame:
     """Keep the row with the latest ``fetched_at`` per key.
 
-    A hash aggregate with ``max_by`` combines map-side, so re-fetches never
-    need a sort; rows equal in key and ``fetched_at`` are copies.
+    One ``max_by`` per value column (all the same row, since rows equal in
+    key and ``fetched_at`` are copies) keeps the aggregation buffer
+    fixed-width, so Spark plans a hash aggregate that combines map-side.
     """
-    values = [c for c in typed.columns if c not in key]
-    latest = F.max_by(F.struct(*values), F.col("fetched_at")).alias("_row")
-    return typed.groupBy(*key).agg(latest).select(*key, "_row.*")
+    values = [c for c in typed.columns if c not in key and c != "fetched_at"]
+    latest = [F.max_by(c, F.col("fetched_at")).alias(c) for c in values]
+    return typed.groupBy(*key).agg(*latest, F.max("fetched_at").alias("fetched_at")).select(*key, *values, "fetched_at")
 
 
 def clean_candles(raw: DataFrame, granularity: str | None = DEFAULT_GRANULARITY) -> DataFrame:
@@ -72,7 +73,7 @@ def candle_lookback(
     """
     typed = typed_candles(raw.where(F.col("granularity") == F.lit(granularity)))
     typed = typed.where(in_lookback(as_of, lookback_seconds))
-    cleaned = latest_fetch(typed, [*KEY, "granularity", "start"])
+    cleaned = latest_fetch(typed.repartition(*KEY), [*KEY, "granularity", "start"])
     return cleaned.select(*KEY, "start", *CANDLE_VALUES, "fetched_at")
 
 
@@ -87,12 +88,8 @@ def latest_per_product(raw: DataFrame) -> DataFrame:
 
 def clean_trades(ticks: DataFrame) -> DataFrame:
     """Trades whose price and size read as finite positive decimals."""
-    return ticks.select(
-        "trade_id",
-        *KEY,
-        "trade_time",
-        parse_positive_decimal("price").alias("price"),
-        parse_positive_decimal("size").alias("size"),
+    return ticks.withColumn("price", parse_positive_decimal("price")).withColumn(
+        "size", parse_positive_decimal("size")
     ).where(F.col("price").isNotNull() & F.col("size").isNotNull())
 
 
@@ -104,18 +101,15 @@ def candle_bars(ticks: DataFrame, bar_seconds: int = 3600) -> DataFrame:
     tasks, and the bar aggregate then combines map-side, so only partial bar
     states cross the second shuffle.
     """
-    payload = F.struct(*KEY, "trade_time", "price", "size")
+    first = F.col("received_at")
     one_per_trade = (
-        ticks.select("trade_id", *KEY, "trade_time", "price", "size", "received_at")
-        .select(
-            "trade_id", *KEY, "trade_time", "received_at",
-            parse_positive_decimal("price").alias("price"),
-            parse_positive_decimal("size").alias("size"),
+        clean_trades(ticks.select("trade_id", *KEY, "trade_time", "price", "size", "received_at"))
+        .groupBy("trade_id", *KEY)
+        .agg(
+            F.min_by("trade_time", first).alias("trade_time"),
+            F.min_by("price", first).alias("price"),
+            F.min_by("size", first).alias("size"),
         )
-        .where(F.col("price").isNotNull() & F.col("size").isNotNull())
-        .groupBy("trade_id")
-        .agg(F.min_by(payload, F.col("received_at")).alias("_t"))
-        .select("trade_id", "_t.*")
         .withColumn(
             "start",
             F.floor(F.unix_micros("trade_time") / F.lit(bar_seconds * 1_000_000)) * F.lit(bar_seconds),
