@@ -9,11 +9,12 @@ shuffles once on ``message_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import decimal_text_or_zero, parse_decimal, parse_decimal_or_zero, parse_whole_number
 from marketlens.functions.text import seeded_bucket
+from marketlens.operators.sequence import sequence_within_group
 from marketlens.schemas import CANDLE_FIELDS, COLLECT_ENVELOPE, ORDER_FEATURES
 
 NO_BODY = "No body found in the record"
@@ -273,16 +274,17 @@ def dedup_messages(first: DataFrame) -> DataFrame:
     """First deliveries with a group key and their order within the group.
 
     Equal bodies under different ids are different messages.  ``seq`` is an
-    explicit order, ``(received_at, message_id)``, within ``provider/product``.
+    explicit order, ``(received_at, message_id)``, within ``provider/product``;
+    it is computed without sending a hot product's messages to one task.
     """
     env = F.from_json("body", "provider string, product_id string")
     keyed = first.withColumn("_e", F.when(F.json_object_keys("body").isNotNull(), env)).withColumn(
         "group_key", F.concat(F.col("_e.provider"), F.lit("/"), F.col("_e.product_id"))
     )
-    w = Window.partitionBy("group_key").orderBy("received_at", "message_id")
-    return keyed.select(
-        "message_id", "sent_at", "received_at", "body", "group_key", F.row_number().over(w).cast("bigint").alias("seq")
+    numbered = sequence_within_group(
+        keyed.select("message_id", "sent_at", "received_at", "body", "group_key"), "group_key", ["received_at", "message_id"]
     )
+    return numbered.select("message_id", "sent_at", "received_at", "body", "group_key", "seq")
 
 
 def expire_messages(first: DataFrame, max_age_seconds: float = 60.0) -> DataFrame:

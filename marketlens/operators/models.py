@@ -36,6 +36,8 @@ DEFAULT_HYPERPARAMETERS = {
 FOREST_REPORTED = {"n_estimators": "100", "max_depth": "6", "random_state": "42"}
 EARLY_STOPPING_ROUNDS = 10
 FIT_THREADS = 8
+# Memory per tree-level pass: a larger budget grows more nodes per pass over the data.
+TREE_MEMORY_MB = 1024
 
 FEATURES_COL = "fv"
 LABEL_COL = "label_d"
@@ -70,7 +72,12 @@ def estimator(model_class: str, params: dict[str, str]):
             seed=seed,
         )
     return RandomForestClassifier(
-        featuresCol=FEATURES_COL, labelCol=LABEL_COL, numTrees=rounds, maxDepth=depth, seed=seed
+        featuresCol=FEATURES_COL,
+        labelCol=LABEL_COL,
+        numTrees=rounds,
+        maxDepth=depth,
+        seed=seed,
+        maxMemoryInMB=TREE_MEMORY_MB,
     )
 
 
@@ -113,7 +120,11 @@ def class1_score(model, rows: DataFrame) -> DataFrame:
 
 
 def score_each(fits: list[FitResult], samples: DataFrame) -> DataFrame | None:
-    """Score every product's rows with its own model, as one union."""
+    """Score every product's rows with its own model, as one union.
+
+    Callers that derive several metrics checkpoint the result, so each model
+    scores its rows once.
+    """
     scored = None
     for f in fits:
         rows = samples.where((F.col("provider") == f.provider) & (F.col("product_id") == f.product_id))

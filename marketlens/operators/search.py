@@ -110,10 +110,11 @@ def _first_ids(logs: DataFrame, no_vector: DataFrame) -> DataFrame:
     firsts = logs.select("log_id", "content").orderBy("log_id").limit(int(max_k))
     w = Window.orderBy("log_id")
     firsts = firsts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return (
-        no_vector.select("query_id", "k")
-        .join(F.broadcast(firsts), F.col("rank") <= F.col("k"))
-        .select("query_id", "rank", "log_id", F.lit(1.0).alias("score"), "content")
+    # Each query asks for ranks 1..k; an equi-join on the rank against the
+    # at most max(k) first logs (a bounded broadcast) gives its rows.
+    wanted = no_vector.select("query_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("rank"))
+    return wanted.join(F.broadcast(firsts), "rank").select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "log_id", F.lit(1.0).alias("score"), "content"
     )
 
 
@@ -170,14 +171,16 @@ def search_logs_approx(
     queries: DataFrame,
     default_k: int = DEFAULT_TOP_K,
     cells: int | None = None,
-    probe_share: float = 0.5,
+    probe_share: float = 0.2,
     seed: int = 42,
+    max_cells: int = 4096,
 ) -> DataFrame:
     """Approximate top-k via an inverted-file index over k-means cells.
 
     Logs are assigned to the nearest of ``cells`` centroids (default about
-    the square root of the log count); a query scores only the logs in its
-    nearest ``probe_share`` of the cells.  Scores are exact cosines.
+    the square root of the log count, at most ``max_cells``); a query scores
+    only the logs in its nearest ``probe_share`` of the cells.  Scores are
+    exact cosines.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -195,9 +198,11 @@ def search_logs_approx(
         n = cand.count()
         if n == 0:
             continue
-        k_cells = cells or max(1, int(round(math.sqrt(n))))
+        k_cells = cells or min(max_cells, max(1, int(round(math.sqrt(n)))))
         vecs = cand.withColumn("features", array_to_vector(_normalise(F.col("embedding"))))
-        model = KMeans(k=k_cells, seed=seed, maxIter=20, featuresCol="features", predictionCol="cell").fit(vecs)
+        model = KMeans(
+            k=k_cells, seed=seed, maxIter=10, initMode="random", featuresCol="features", predictionCol="cell"
+        ).fit(vecs)
         index = model.transform(vecs).select("log_id", "content", "embedding", "cell")
         centers = np.vstack(model.clusterCenters())
         probes = max(1, int(math.ceil(probe_share * len(centers))))

@@ -171,3 +171,20 @@ def test_cosine_search_fixture(spark):
     assert not [h for h in hits if h["query_id"] == "q3"]
     found = {r["log_id"]: r for r in Q.get_logs(logs, spark.createDataFrame([("1",), ("999",)], "log_id string")).collect()}
     assert found["1"]["score"] == 1.0 and found["999"]["error"] == Q.NOT_FOUND
+
+
+def test_sequence_within_group_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from marketlens.operators.sequence import sequence_within_group
+
+    # one hot group with most rows, a few small groups and rows without a group
+    rows = [("hot", i % 997, f"id{i:05d}") for i in range(3000)]
+    rows += [("small", i, f"s{i}") for i in range(5)] + [(None, i, f"n{i}") for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, t int, id string")
+    got = sequence_within_group(df, "g", ["t", "id"], partitions=8)
+    w = Window.partitionBy("g").orderBy("t", "id")
+    want = df.withColumn("want", F.row_number().over(w))
+    joined = got.join(want, ["id"])
+    assert joined.count() == len(rows)
+    assert joined.where(F.col("seq") != F.col("want")).count() == 0
