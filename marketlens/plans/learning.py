@@ -65,7 +65,9 @@ def _train_products(samples: DataFrame) -> list[tuple[str, str]]:
 
 
 def _cached(samples: DataFrame) -> DataFrame:
-    return samples.persist()
+    """Materialise the parsed samples once (in the shared checkpoint folder) for many fits."""
+    ensure_checkpoint_dir(samples.sparkSession)
+    return samples.checkpoint()
 
 
 # ---------------------------------------------------------------- model index
