@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import candles as C
 from marketlens.operators import ingest as G
-from marketlens.session import ensure_checkpoint_dir, storage_for
-from marketlens.sources.stored import append_new, path_exists
+from marketlens.session import storage_for
+from marketlens.sources.stored import append_new, materialize, path_exists
 from marketlens.sources.tables import read_table
 
 DEAD_LETTER_COLUMNS = ["queue", "message_id", "first_received_at", "body", "status_code", "reason"]
@@ -61,8 +61,7 @@ def append_lines(lines: DataFrame, folder: str) -> None:
     keys = ["message_id", "pos"]
     if path_exists(spark, ledger):
         lines = lines.join(spark.read.parquet(ledger).select(*keys), keys, "left_anti")
-    ensure_checkpoint_dir(spark)
-    fresh = lines.checkpoint()
+    fresh = materialize(lines, "new_lines")
     fresh.select(*keys).write.mode("append").parquet(ledger)
     fresh.select("provider", "product_id", "dataset", "line").write.mode("append").partitionBy(
         "provider", "product_id", "dataset"
@@ -175,11 +174,10 @@ def store_collected(classified: DataFrame, stores: dict[str, str]) -> None:
 def collect_batch(spark: SparkSession, data_dir: str, max_age_seconds: float | None = None) -> DataFrame:
     """Whole collection job: classify every message, store its rows, report outcomes.
 
-    Bodies are parsed once; the parsed frame is checkpointed to the shared
-    folder so the three stores and the report reuse it without re-reading
-    or re-parsing, and a lost executor only costs a re-read of its part.
+    Bodies are parsed once; the parsed frame is written to the shared folder
+    so the three stores and the report reuse it without re-reading or
+    re-parsing, and a lost executor only costs a re-read of its part.
     """
-    ensure_checkpoint_dir(spark)
-    classified = _classified(spark, data_dir, max_age_seconds).checkpoint()
+    classified = materialize(_classified(spark, data_dir, max_age_seconds), "classified_messages")
     store_collected(classified, collect_stores(spark, data_dir))
     return classified.select(*G.OUTCOME_COLUMNS)

@@ -24,8 +24,8 @@ from marketlens.operators import ingest as G
 from marketlens.operators import metrics as X
 from marketlens.operators import models as M
 from marketlens.operators import tasks as T
-from marketlens.session import ensure_checkpoint_dir, storage_for
-from marketlens.sources.stored import append_new, path_exists, read_appended
+from marketlens.session import storage_for
+from marketlens.sources.stored import append_new, materialize, path_exists, read_appended
 from marketlens.sources.tables import read_table
 
 INDEX_SCHEMA = StructType(
@@ -65,9 +65,8 @@ def _train_products(samples: DataFrame) -> list[tuple[str, str]]:
 
 
 def _cached(samples: DataFrame) -> DataFrame:
-    """Materialise the parsed samples once (in the shared checkpoint folder) for many fits."""
-    ensure_checkpoint_dir(samples.sparkSession)
-    return samples.checkpoint()
+    """Materialise the parsed samples once (in the shared folder) for many fits."""
+    return materialize(samples, "samples")
 
 
 # ---------------------------------------------------------------- model index
@@ -151,8 +150,7 @@ def _training_report(spark, fits, samples, saved, correlation_id) -> DataFrame:
         [(f.provider, f.product_id, float(f.seconds), saved[(f.provider, f.product_id)][1]) for f in fits],
         "provider string, product_id string, training_time_seconds double, model_path string",
     )
-    ensure_checkpoint_dir(spark)
-    scored = M.score_each(fits, samples).checkpoint()
+    scored = materialize(M.score_each(fits, samples), "scored")
     ev = M.evaluation(scored)
     hyper = F.create_map(*[x for k, v in M.FOREST_REPORTED.items() for x in (F.lit(k), F.lit(v))])
     return meta.join(ev, KEY, "left").select(
@@ -251,8 +249,7 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest per product (100 trees, depth 6, seed 42) with validation AUC."""
     samples = _cached(labelled_samples(spark, data_dir))
     fits = M.fit_each(samples.where(F.col("dataset") == "train"), _train_products(samples), _forest)
-    ensure_checkpoint_dir(spark)
-    ev = M.evaluation(M.score_each(fits, samples).checkpoint())
+    ev = M.evaluation(materialize(M.score_each(fits, samples), "scored"))
     return ev.where(F.col("training_samples").isNotNull()).select(
         *KEY,
         F.lit(100).alias("num_trees"),

@@ -74,3 +74,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
     return root
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared root for one run's intermediate table."""
+    import uuid
+
+    return "/".join([checkpoint_root(spark), "marketlens", "scratch", uuid.uuid4().hex, name])

@@ -89,3 +89,17 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once to a new folder in the shared root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    a single time; the written copy survives lost executors.
+    """
+    from marketlens.session import scratch_path
+
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
