@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from marketlens.session import ship_python_package
+
 DEFAULT_TOP_K = 5
 QUERY_CHUNK = 4096
 NOT_FOUND = "Log not found"
@@ -121,6 +123,7 @@ def _first_ids(logs: DataFrame, no_vector: DataFrame) -> DataFrame:
 def search_logs(logs: DataFrame, queries: DataFrame, default_k: int = DEFAULT_TOP_K, chunk_size: int = QUERY_CHUNK) -> DataFrame:
     """Exact top-k logs per query by cosine similarity, ranked 1, 2, ..."""
     spark = logs.sparkSession
+    ship_python_package(spark)
     uniq = unique_logs(logs)
     resolved = resolved_queries(queries, default_k)
     with_vec = resolved.where(F.col("embedding").isNotNull())
@@ -185,6 +188,7 @@ def search_logs_approx(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
+    ship_python_package(logs.sparkSession)
     uniq = unique_logs(logs)
     resolved = resolved_queries(queries, default_k)
     with_vec = resolved.where(F.col("embedding").isNotNull())

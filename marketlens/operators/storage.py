@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from marketlens.session import ship_python_package
+
 RETENTION_DAYS = 60
 TARGET_BYTES = 1_000_000
 DEFAULT_AS_OF = 1751328000  # 2025-07-01 00:00 UTC
@@ -97,6 +99,7 @@ def pack_lines(lines: DataFrame, target_bytes: int = TARGET_BYTES) -> DataFrame:
         (F.octet_length("line") + 1).cast("bigint").alias("bytes"),
     )
     ordered = sized.repartition("prefix").sortWithinPartitions("prefix", "last_modified", "object_key", "line_no")
+    ship_python_package(lines.sparkSession)
     cols = ordered.select("prefix", "object_key", "line_no", "bytes")
     return cols.mapInPandas(lambda it: _pack(it, target_bytes), PACKED_SCHEMA)
 

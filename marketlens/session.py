@@ -81,3 +81,41 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return "/".join([checkpoint_root(spark), "marketlens", "scratch", uuid.uuid4().hex, name])
+
+
+SHIPPED_FLAG = "marketlens.python.shipped"
+
+
+def ship_python_package(spark: SparkSession) -> None:
+    """Make ``marketlens`` importable in Python workers, once per session.
+
+    Operators that run pandas code on executors refer to functions of this
+    package.  When it is not installed on the cluster, a zip of it is added
+    with ``addPyFile``, the mechanism ``spark-submit --py-files`` uses.
+    """
+    import zipfile
+
+    if spark.conf.get(SHIPPED_FLAG, "") == "1":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root:
+        local_root = tempfile.mkdtemp(prefix="marketlens-pyfiles-")
+    target_dir = os.path.join(local_root, "marketlens", "pyfiles", uuid_hex())
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "marketlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(SHIPPED_FLAG, "1")
+
+
+def uuid_hex() -> str:
+    import uuid
+
+    return uuid.uuid4().hex
