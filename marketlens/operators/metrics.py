@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.sequence import running_total
+
 THRESHOLD = 0.5
 APPROX_BINS = 1000
 
@@ -45,11 +47,21 @@ def confusion_matrix(scored: DataFrame, keys: list[str]) -> DataFrame:
     return scored.groupBy(*keys).agg(*confusion_counts())
 
 
-def _auc_from_levels(levels: DataFrame, keys: list[str], level: str) -> DataFrame:
-    """AUC from rows ``(keys, level, pos, neg)`` with one row per distinct level."""
-    w = Window.partitionBy(*keys).orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("neg").over(w), F.lit(0))
-    credited = levels.withColumn("_credit", F.col("pos") * (below + F.col("neg") / F.lit(2.0)))
+def _auc_from_levels(levels: DataFrame, keys: list[str], level: str, distributed: bool = True) -> DataFrame:
+    """AUC from rows ``(keys, level, pos, neg)`` with one row per distinct level.
+
+    The negatives below each level are a running total per group; computed
+    over range partitions, a group with very many distinct scores never sits
+    in one task.  Small, bounded level tables use a plain window.
+    """
+    if distributed:
+        with_total = running_total(levels, keys, level, "neg", "_upto")
+        below = F.col("_upto") - F.col("neg")
+    else:
+        w = Window.partitionBy(*keys).orderBy(level).rowsBetween(Window.unboundedPreceding, -1)
+        with_total = levels
+        below = F.coalesce(F.sum("neg").over(w), F.lit(0))
+    credited = with_total.withColumn("_credit", F.col("pos") * (below + F.col("neg") / F.lit(2.0)))
     agg = credited.groupBy(*keys).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum("_credit").alias("_credit")
     )
@@ -79,7 +91,8 @@ def roc_auc_approx(scored: DataFrame, keys: list[str], bins: int = APPROX_BINS)
 
     Groups with at most ``bins`` distinct scores keep them all (exact);
     larger groups fold scores into equal-width bins over the group's range,
-    so the window per group never exceeds ``bins`` rows.
+    so the window per group never exceeds ``bins`` rows and needs no
+    range partitioning.
     """
     levels = _score_levels(scored, keys)
     stats = levels.groupBy(*keys).agg(
@@ -95,4 +108,4 @@ def roc_auc_approx(scored: DataFrame, keys: list[str], bins: int = APPROX_BINS)
         .groupBy(*keys, "_level")
         .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     )
-    return _auc_from_levels(folded, keys, "_level")
+    return _auc_from_levels(folded, keys, "_level", distributed=False)

@@ -40,3 +40,34 @@ def sequence_within_group(df: DataFrame, group: str, order: list[str], name: str
     return joined.withColumn(name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")).drop(
         "_pid", "_pos", "_first", "_before", "_opid", "_ogroup"
     )
+
+
+def running_total(
+    df: DataFrame, group: list[str], order: str, value: str, name: str, partitions: int | None = None
+) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over rows of the group up to and including this one.
+
+    ``order`` must be unique within a group (as after aggregating by it).
+    Rows are range-partitioned on ``(group, order)``; each range partition
+    sums its own rows in order (a window over ``(partition, group)``, so a
+    hot group is spread over many tasks), and the totals of earlier
+    partitions of the same group are added from a small offsets table.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in group], F.col(order).asc()).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    local_w = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum(value).over(local_w))
+    totals = ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_part"))
+    before_w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_before", F.coalesce(F.sum("_part").over(before_w), F.lit(0))).select(
+        F.col("_pid").alias("_opid"), *[F.col(c).alias("_o_" + c) for c in group], "_before"
+    )
+    offsets = broadcast_if_small(offsets, OFFSET_BROADCAST_ROWS)
+    cond = F.col("_pid") == F.col("_opid")
+    for c in group:
+        cond = cond & F.col(c).eqNullSafe(F.col("_o_" + c))
+    out = local.join(offsets, cond, "left").withColumn(name, F.col("_local") + F.col("_before"))
+    return out.drop("_pid", "_local", "_opid", "_before", *["_o_" + c for c in group])

@@ -188,3 +188,18 @@ def test_sequence_within_group_matches_row_number(spark):
     joined = got.join(want, ["id"])
     assert joined.count() == len(rows)
     assert joined.where(F.col("seq") != F.col("want")).count() == 0
+
+
+def test_running_total_matches_window(spark):
+    from pyspark.sql import Window
+
+    from marketlens.operators.sequence import running_total
+
+    rows = [("hot", i, (i * 37) % 11) for i in range(2000)] + [("cold", i, i) for i in range(6)] + [(None, i, 1) for i in range(4)]
+    df = spark.createDataFrame(rows, "g string, s int, v long")
+    got = running_total(df, ["g"], "s", "v", "upto", partitions=8)
+    w = Window.partitionBy("g").orderBy("s").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("want", F.sum("v").over(w))
+    joined = got.join(want, [got["s"] == want["s"], got["g"].eqNullSafe(want["g"])])
+    assert joined.count() == len(rows)
+    assert joined.where(got["upto"] != want["want"]).count() == 0
