@@ -13,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.sources.config import broadcast_if_small
-
-OFFSET_BROADCAST_ROWS = 1_000_000
-
 
 def sequence_within_group(df: DataFrame, group: str, order: list[str], name: str = "seq", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... per ``group`` following ``order`` (NULL groups numbered together)."""
@@ -33,7 +29,9 @@ def sequence_within_group(df: DataFrame, group: str, order: list[str], name: str
     offsets = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
         F.col("_pid").alias("_opid"), F.col(group).alias("_ogroup"), "_first", "_before"
     )
-    offsets = broadcast_if_small(offsets, OFFSET_BROADCAST_ROWS)
+    # The offsets table has at most one row per (partition, group) pair.  It is
+    # joined without a hint: adaptive execution measures it after its shuffle
+    # and broadcasts it when it is small, without computing it twice.
     # Null-safe match, so rows without a group are numbered among themselves.
     cond = (F.col("_pid") == F.col("_opid")) & F.col(group).eqNullSafe(F.col("_ogroup"))
     joined = local.join(offsets, cond, "left")
@@ -65,7 +63,6 @@ def running_total(
     offsets = totals.withColumn("_before", F.coalesce(F.sum("_part").over(before_w), F.lit(0))).select(
         F.col("_pid").alias("_opid"), *[F.col(c).alias("_o_" + c) for c in group], "_before"
     )
-    offsets = broadcast_if_small(offsets, OFFSET_BROADCAST_ROWS)
     cond = F.col("_pid") == F.col("_opid")
     for c in group:
         cond = cond & F.col(c).eqNullSafe(F.col("_o_" + c))
