@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -88,16 +89,17 @@ def save_models(spark: SparkSession, fits: list[M.FitResult], stores: dict[str,
         (r["provider"], r["product_id"]): r["version"]
         for r in read_index(spark, stores).groupBy(*KEY).agg(F.max("version").alias("version")).collect()
     }
-    saved: dict[tuple[str, str], tuple[int, str]] = {}
-    rows = []
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    for f in fits:
-        key = (f.provider, f.product_id)
-        version = current.get(key, 0) + 1
+
+    def save_one(f: M.FitResult) -> tuple:
+        version = current.get((f.provider, f.product_id), 0) + 1
         path = f"{stores['models']}/{f.provider}/{f.product_id}/v{version:04d}-{uuid.uuid4().hex[:8]}"
         f.model.write().overwrite().save(path)
-        saved[key] = (version, path)
-        rows.append((f.provider, f.product_id, version, path, now))
+        return (f.provider, f.product_id, version, path, now)
+
+    with ThreadPoolExecutor(max_workers=M.FIT_THREADS) as pool:
+        rows = list(pool.map(save_one, fits))
+    saved = {(r[0], r[1]): (r[2], r[3]) for r in rows}
     if rows:
         spark.createDataFrame(rows, INDEX_SCHEMA).write.mode("append").parquet(stores["index"])
     return saved

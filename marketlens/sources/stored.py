@@ -9,6 +9,7 @@ rows whose key is not stored yet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -73,16 +74,41 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+PRUNE_VALUES_LIMIT = 1000
+
+
+def _prune_to_batch(stored: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Restrict a partitioned store to the partition values present in the batch.
+
+    Only a bounded number of distinct values is collected (checked with a
+    limit); a batch touching more partitions than that reads the whole store.
+    """
+    for column in partition_by[:2]:
+        values = batch.select(column).distinct().limit(PRUNE_VALUES_LIMIT + 1).collect()
+        if len(values) > PRUNE_VALUES_LIMIT:
+            return stored
+        wanted = [r[0] for r in values if r[0] is not None]
+        stored = stored.where(F.col(column).isin(wanted) if wanted else F.lit(False))
+    return stored
+
+
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose key is not stored yet.
 
-    A rerun over the same input therefore adds nothing.  ``df`` should be
-    cheap to recompute or already materialised.
+    A rerun over the same input therefore adds nothing.  For a partitioned
+    store, the key check reads only the partitions the batch touches, and
+    the partition columns join with the key (a key's rows share them), so a
+    small batch never scans the whole history.  ``df`` should be cheap to
+    recompute or already materialised.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
-        stored = spark.read.schema(df.schema).parquet(path).select(*key)
-        fresh = df.join(stored, key, "left_anti")
+        stored = spark.read.schema(df.schema).parquet(path)
+        probe = list(key)
+        if partition_by:
+            stored = _prune_to_batch(stored, df, partition_by)
+            probe += [c for c in partition_by if c not in key]
+        fresh = df.join(stored.select(*probe), probe, "left_anti")
     else:
         fresh = df
     writer = fresh.write.mode("append")
