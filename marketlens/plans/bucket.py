@@ -12,6 +12,7 @@ from marketlens.operators import bucket as B
 from marketlens.operators import metrics as X
 from marketlens.operators import storage as S
 from marketlens.session import storage_for
+from marketlens.sources.stored import next_version_path
 from marketlens.sources.tables import read_table
 
 GROUP = [*KEY, "dataset"]
@@ -34,8 +35,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_csv_to_libsvm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert every historical CSV object to LIBSVM and store one object per source.
 
-    Output objects go under ``provider/product_id/train/<source name>.libsvm``
-    in ``output``; a rerun replaces the objects of the same sources.
+    Output objects go under ``provider=…/product_id=…/source=<name>.libsvm``
+    in a new version folder of ``output``; the newest version replaces the
+    earlier runs' output without deleting it.
     """
     converted = B.csv_to_libsvm(_lines(spark, data_dir))
     out = output or storage_for(spark, data_dir, "converted")
@@ -45,10 +47,9 @@ def convert_csv_to_libsvm(spark: SparkSession, data_dir: str, output: str | None
         .repartition("object_key")
         .sortWithinPartitions("object_key", "line_no")
         .select("provider", "product_id", "source", "libsvm")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .partitionBy("provider", "product_id", "source")
-        .text(out)
+        .text(next_version_path(spark, out))
     )
     return converted
 
@@ -110,7 +111,7 @@ def compact_dataset(
         .repartition("provider", "product_id", "dataset", "file_seq")
         .sortWithinPartitions("provider", "product_id", "dataset", "file_seq", "last_modified", "object_key", "line_no")
         .select("provider", "product_id", "dataset", "file_seq", "line")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("provider", "product_id", "dataset", "file_seq")
         .text(out)
     )

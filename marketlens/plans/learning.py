@@ -26,7 +26,7 @@ from marketlens.operators import metrics as X
 from marketlens.operators import models as M
 from marketlens.operators import tasks as T
 from marketlens.session import storage_for
-from marketlens.sources.stored import append_new, materialize, path_exists, read_appended
+from marketlens.sources.stored import append_new, materialize, path_exists, read_appended, write_versioned
 from marketlens.sources.tables import read_table
 
 INDEX_SCHEMA = StructType(
@@ -94,7 +94,7 @@ def save_models(spark: SparkSession, fits: list[M.FitResult], stores: dict[str,
     def save_one(f: M.FitResult) -> tuple:
         version = current.get((f.provider, f.product_id), 0) + 1
         path = f"{stores['models']}/{f.provider}/{f.product_id}/v{version:04d}-{uuid.uuid4().hex[:8]}"
-        f.model.write().overwrite().save(path)
+        f.model.write().save(path)
         return (f.provider, f.product_id, version, path, now)
 
     with ThreadPoolExecutor(max_workers=M.FIT_THREADS) as pool:
@@ -131,7 +131,7 @@ def train_models_job(spark: SparkSession, data_dir: str, correlation_id: str | N
     saved = save_models(spark, fits, stores)
     report = _training_report(spark, fits, samples, saved, correlation_id)
     report = report.cache()
-    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*KEY).json(stores["reports"])
+    write_versioned(report, stores["reports"], "json", KEY)
     job_id = uuid.uuid4().hex
     events = report.select(
         *KEY,
@@ -221,15 +221,14 @@ def predict_models_job(spark: SparkSession, data_dir: str, correlation_id: str |
     fits = _latest_fits(spark, stores)
     scored = M.score_each(fits, validation)
     with_model = spark.createDataFrame([(f.provider, f.product_id) for f in fits], "provider string, product_id string")
-    validation.select(*KEY).distinct().join(with_model, KEY, "left_anti").write.mode("overwrite").parquet(stores["unscored"])
+    write_versioned(validation.select(*KEY).distinct().join(with_model, KEY, "left_anti"), stores["unscored"])
     if scored is None:
         return spark.createDataFrame(
             [], "provider string, product_id string, correlation_id string, accuracy double, auc double, "
             "confusion_matrix struct<true_positive:bigint,true_negative:bigint,false_positive:bigint,false_negative:bigint>, sample_count bigint"
         )
     predictions = scored.select("object_key", "line_no", *KEY, "label", "score", "prediction")
-    predictions.write.mode("overwrite").parquet(stores["predictions"])
-    written = spark.read.parquet(stores["predictions"])
+    written = spark.read.parquet(write_versioned(predictions, stores["predictions"]))
     acc = X.accuracy(written, KEY)
     auc = X.roc_auc(written, KEY)
     conf = X.confusion_matrix(written, KEY)
@@ -241,9 +240,8 @@ def predict_models_job(spark: SparkSession, data_dir: str, correlation_id: str |
         M.confusion_struct().alias("confusion_matrix"),
         F.col("samples").cast("bigint").alias("sample_count"),
     )
-    report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*KEY).json(
-        stores["prediction_reports"]
-    )
+    report = report.cache()
+    write_versioned(report, stores["prediction_reports"], "json", KEY)
     return report
 
 
@@ -324,7 +322,7 @@ def train_per_product(
     rows = []
     for f in fits:
         path = f"{stores['models']}-{model_class}/{f.provider}/{f.product_id}/{run}"
-        f.model.write().overwrite().save(path)
+        f.model.write().save(path)
         rows.append((f.provider, f.product_id, path))
     paths = spark.createDataFrame(rows, "provider string, product_id string, model_path string")
     counts = samples.where(F.col("dataset") == "train").groupBy(*KEY).agg(F.count(F.lit(1)).alias("training_samples"))

@@ -52,20 +52,30 @@ def latest_version(spark: SparkSession, path: str) -> int:
     return versions[-1] if versions else 0
 
 
-def read_versioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_versioned(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """The latest finished version of a replaced table, or an empty frame."""
     version = latest_version(spark, path)
     if version == 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/version={version:06d}")
+    return spark.read.schema(schema).format(fmt).load(f"{path}/version={version:06d}")
 
 
-def write_versioned(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next version; earlier versions stay untouched."""
-    spark = df.sparkSession
-    version = latest_version(spark, path) + 1
-    df.write.mode("overwrite").parquet(f"{path}/version={version:06d}")
-    return version
+def next_version_path(spark: SparkSession, path: str) -> str:
+    return f"{path}/version={latest_version(spark, path) + 1:06d}"
+
+
+def write_versioned(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next version and return its folder.
+
+    Replacing a table never deletes anything: readers take the newest
+    finished version, and earlier versions stay as they were.
+    """
+    target = next_version_path(df.sparkSession, path)
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(target)
+    return target
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
