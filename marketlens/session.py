@@ -9,6 +9,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Version of the stored-table layout; a new layout gets new folders instead of
+# reading (or rewriting) tables written in an older one.
+STORE_LAYOUT = "layout-2"
 
 
 def build_session(master: str | None = None, app_name: str = "marketlens", **conf: str) -> SparkSession:
@@ -65,7 +68,7 @@ def storage_for(spark: SparkSession, data_dir: str, *parts: str) -> str:
     against what an earlier run wrote; other inputs never mix with them.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-    return "/".join([checkpoint_root(spark), "marketlens", tag, *parts])
+    return "/".join([checkpoint_root(spark), "marketlens", STORE_LAYOUT, tag, *parts])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
