@@ -90,14 +90,16 @@ PRUNE_VALUES_LIMIT = 1000
 def _prune_to_batch(stored: DataFrame, batch: DataFrame, partition_by: list[str]) -> DataFrame:
     """Restrict a partitioned store to the partition values present in the batch.
 
-    Only a bounded number of distinct values is collected (checked with a
-    limit); a batch touching more partitions than that reads the whole store.
+    One bounded collect (checked with a limit) fetches the batch's distinct
+    values of the leading partition columns; a batch touching more
+    partitions than that reads the whole store.
     """
-    for column in partition_by[:2]:
-        values = batch.select(column).distinct().limit(PRUNE_VALUES_LIMIT + 1).collect()
-        if len(values) > PRUNE_VALUES_LIMIT:
-            return stored
-        wanted = [r[0] for r in values if r[0] is not None]
+    lead = partition_by[:2]
+    values = batch.select(*lead).distinct().limit(PRUNE_VALUES_LIMIT + 1).collect()
+    if len(values) > PRUNE_VALUES_LIMIT:
+        return stored
+    for i, column in enumerate(lead):
+        wanted = sorted({r[i] for r in values if r[i] is not None})
         stored = stored.where(F.col(column).isin(wanted) if wanted else F.lit(False))
     return stored
 
