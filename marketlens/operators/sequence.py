@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _by_range(df: DataFrame, partitions: int | None, *cols) -> DataFrame:
+    """Range-partition; without an explicit count, adaptive execution may merge
+    adjacent (small) ranges, which keeps the global order."""
+    return df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+
+
 def sequence_within_group(df: DataFrame, group: str, order: list[str], name: str = "seq", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... per ``group`` following ``order`` (NULL groups numbered together)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *[F.col(c).asc() for c in order])
+    ranged = _by_range(df, partitions, F.col(group).asc_nulls_first(), *[F.col(c).asc() for c in order])
     local = (
         ranged.sortWithinPartitions(F.col(group).asc_nulls_first(), *order)
         .withColumn("_pid", F.spark_partition_id())
@@ -51,9 +55,7 @@ def running_total(
     hot group is spread over many tasks), and the totals of earlier
     partitions of the same group are added from a small offsets table.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in group], F.col(order).asc()).withColumn(
+    ranged = _by_range(df, partitions, *[F.col(c).asc_nulls_first() for c in group], F.col(order).asc()).withColumn(
         "_pid", F.spark_partition_id()
     )
     local_w = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
