@@ -9,8 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import ingest as G
-from marketlens.plans import bucket, collection, insights, learning, market, search
+from marketlens.plans import bucket, collection, insights, learning, search
 
 DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 FEATURES = ["average_filled_price", "filled_value", "outstanding_hold_amount", "total_fees",
