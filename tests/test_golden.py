@@ -130,6 +130,7 @@ def test_auc_approx_bins_many_scores(spark):
 
 
 def test_render_drops_segments_with_missing_values(spark):
+    # made-up template and indicator values for the test
     template = "{product_id} avg {rolling_avg}. | RSI {rsi}. | Last for {product_id}."
     df = spark.createDataFrame([("BTC-USD", 1.005, None), ("X", None, 50.0)], "product_id string, rolling_avg double, rsi double")
     values = {"product_id": F.col("product_id"), "rolling_avg": format_two_decimals(F.col("rolling_avg")),
@@ -140,6 +141,7 @@ def test_render_drops_segments_with_missing_values(spark):
 
 
 def test_chat_request_styles(spark):
+    # made-up prompt and client settings for the test
     prompts = spark.createDataFrame([("m1", "hello")], "message_id string, prompt string")
     chat = N.build_chat_requests(prompts, N.ClientSettings("c", "chat", "m", None, None, None)).first()
     assert chat["temperature"] == 0.7 and chat["system"] is None
