@@ -294,8 +294,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit("")))
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     hosted = pages.withColumn("host", host)
-    # A short sample keeps the alignment cheap; one under 1000 characters would lack most of the template.
-    shortest = F.struct(F.length("html") < 1000, F.length("html"), F.col("page_id"))
+    # A short sample keeps the alignment cheap, but one under 1000 characters may lack most of the template.
+    size = F.length("html")
+    shortest = F.struct(size < 1000, F.abs(size - 1000), F.col("page_id"))
     samples = materialize(hosted.groupBy("host").agg(F.min_by("html", shortest).alias("sample")), "samples")
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
