@@ -7,11 +7,12 @@ from marketlens.functions.numeric import (
     parse_positive_decimal,
     parse_whole_number,
 )
-from marketlens.functions.text import format_two_decimals, seeded_bucket
+from marketlens.functions.text import format_two_decimals, if_json_string, seeded_bucket
 
 __all__ = [
     "decimal_text_or_zero",
     "format_two_decimals",
+    "if_json_string",
     "parse_decimal",
     "parse_decimal_or_zero",
     "parse_positive_decimal",

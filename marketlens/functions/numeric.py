@@ -25,7 +25,9 @@ def _col(c: Column | str) -> Column:
 def parse_decimal(c: Column | str) -> Column:
     """Text read as a finite decimal number, else NULL."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    # Text such as 1e999 has the form of a number but reads as infinity.
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_decimal_or_zero(c: Column | str) -> Column:

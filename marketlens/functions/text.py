@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def if_json_string(value: Column, body: str, name: str) -> Column:
+    """``value``, read from the field ``name`` of the JSON text ``body``, unless that field is a number or anything but a string.
+
+    Spark reads any JSON value as text when text is asked for.
+    """
+    kind = F.expr(f"schema_of_variant(try_variant_get(try_parse_json({body}), '$.{name}', 'variant'))")
+    return F.when(kind.isNull() | (kind == "STRING"), value)
+
+
 def format_two_decimals(c: Column) -> Column:
     """Round half away from zero to two places and print exactly two decimals.
 

@@ -111,10 +111,10 @@ def read_libsvm(lines: DataFrame, n_features: int = N_ORDER_FEATURES) -> DataFra
         "label", parse_decimal(F.col("_t")[0])
     ).where(F.col("label").isNotNull())
     pairs = F.transform(
-        F.filter(F.slice(F.col("_t"), 2, 1 << 20), lambda t: F.instr(t, ":") > 0),
+        F.filter(F.slice(F.col("_t"), F.lit(2), F.size("_t")), lambda t: F.instr(t, ":") > 0),
         lambda t: F.struct(
             F.substring_index(t, ":", 1).try_cast("int").alias("i"),
-            F.substring(t, F.instr(t, ":") + 1, 1 << 20).alias("v"),
+            F.substring(t, F.instr(t, ":") + 1, F.length(t)).alias("v"),
         ),
     )
     with_pairs = parsed.withColumn("_p", pairs)

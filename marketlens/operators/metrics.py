@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.sequence import running_total
+from marketlens.sources.stored import materialize
 
 THRESHOLD = 0.5
 APPROX_BINS = 1000
@@ -90,18 +91,16 @@ def roc_auc_approx(scored: DataFrame, keys: list[str], bins: int = APPROX_BINS)
     """ROC AUC from at most ``bins`` score levels per group.
 
     Groups with at most ``bins`` distinct scores keep them all (exact);
-    larger groups fold scores into equal-width bins over the group's range,
-    so the window per group never exceeds ``bins`` rows and needs no
-    range partitioning.
+    larger groups fold neighbouring scores into bins of about equally many
+    samples, however skewed the scores are, so the window per group never
+    exceeds ``bins`` rows.
     """
-    levels = _score_levels(scored, keys)
-    stats = levels.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_distinct"), F.min("score").alias("_lo"), F.max("score").alias("_hi")
+    levels = materialize(_score_levels(scored, keys).withColumn("_n", F.col("pos") + F.col("neg")), "levels")
+    stats = levels.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_n").alias("_all"))
+    levels = running_total(levels, keys, "score", "_n", "_upto")
+    binned = F.when(F.col("_distinct") <= bins, F.col("score")).otherwise(
+        F.floor((F.col("_upto") - F.col("_n")) * F.lit(bins) / F.col("_all")).cast("double")
     )
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    binned = F.when(
-        F.col("_distinct") <= bins, F.col("score")
-    ).otherwise(F.least(F.floor((F.col("score") - F.col("_lo")) / width), F.lit(bins - 1)).cast("double"))
     folded = (
         levels.join(stats, keys)
         .withColumn("_level", binned)

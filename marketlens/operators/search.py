@@ -52,7 +52,7 @@ def resolved_queries(queries: DataFrame, default_k: int = DEFAULT_TOP_K) -> Data
 def _local_top_k(batches: Iterator[pd.DataFrame], chunk) -> Iterator[pd.DataFrame]:
     """Score a stream of logs against a broadcast query chunk; keep local winners."""
     qids, qvecs, ks = chunk.value
-    qnorm = np.linalg.norm(qvecs, axis=1)
+    qnorm = np.array([np.linalg.norm(v) for v in qvecs])
     dims = {len(v) for v in qvecs}
     best: list[pd.DataFrame] = []
     for batch in batches:
@@ -113,9 +113,9 @@ def _first_ids(logs: DataFrame, no_vector: DataFrame) -> DataFrame:
     w = Window.orderBy("log_id")
     firsts = firsts.withColumn("rank", F.row_number().over(w).cast("int"))
     # Each query asks for ranks 1..k; an equi-join on the rank against the
-    # at most max(k) first logs (a bounded broadcast) gives its rows.
+    # at most max(k) first logs gives its rows.
     wanted = no_vector.select("query_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("rank"))
-    return wanted.join(F.broadcast(firsts), "rank").select(
+    return wanted.join(firsts, "rank").select(
         "query_id", F.col("rank").cast("int").alias("rank"), "log_id", F.lit(1.0).alias("score"), "content"
     )
 
@@ -131,7 +131,7 @@ def search_logs(logs: DataFrame, queries: DataFrame, default_k: int = DEFAULT_TO
     chunks = max(1, math.ceil(n / chunk_size))
     hits = None
     for c in range(chunks):
-        part = with_vec.where((F.abs(F.hash("query_id")) % chunks) == c) if chunks > 1 else with_vec
+        part = with_vec.where(F.pmod(F.hash("query_id"), F.lit(chunks)) == c) if chunks > 1 else with_vec
         rows = part.collect()
         if not rows:
             continue

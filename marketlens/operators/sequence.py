@@ -4,7 +4,7 @@
 single task; a group holding a third of all rows would then be sorted by
 one core.  Here rows are range-partitioned on ``(group, order)``, so a hot
 group spans many partitions.  Each partition numbers its rows locally (the
-position after a sort within the partition); a small table of per-partition
+position in order within the partition and group); a small table of per-partition
 group counts gives each (partition, group) its offset, which is joined back.
 """
 
@@ -13,34 +13,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.sources.stored import materialize
+
 
 def _by_range(df: DataFrame, partitions: int | None, *cols) -> DataFrame:
-    """Range-partition; without an explicit count, adaptive execution may merge
-    adjacent (small) ranges, which keeps the global order."""
-    return df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    """Range-partition and store the rows with their partition number as ``_pid``.
+
+    Range bounds come from a sample, so computing the partitioning twice may
+    give two different ones.  The stored copy fixes it for all readers.
+    """
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    return materialize(ranged.withColumn("_pid", F.spark_partition_id()), "ranges")
 
 
 def sequence_within_group(df: DataFrame, group: str, order: list[str], name: str = "seq", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... per ``group`` following ``order`` (NULL groups numbered together)."""
     ranged = _by_range(df, partitions, F.col(group).asc_nulls_first(), *[F.col(c).asc() for c in order])
-    local = (
-        ranged.sortWithinPartitions(F.col(group).asc_nulls_first(), *order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    ranges = local.groupBy("_pid", group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    place = F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order))
+    counts = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
-        F.col("_pid").alias("_opid"), F.col(group).alias("_ogroup"), "_first", "_before"
+    offsets = counts.select(
+        F.col("_pid").alias("_opid"), F.col(group).alias("_ogroup"), F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
     )
-    # The offsets table has at most one row per (partition, group) pair.  It is
-    # joined without a hint: adaptive execution measures it after its shuffle
-    # and broadcasts it when it is small, without computing it twice.
-    # Null-safe match, so rows without a group are numbered among themselves.
+    # The offsets table has one row per (partition, group) pair.  It is joined
+    # without a hint: adaptive execution measures it and broadcasts it when it
+    # is small.  The match is null-safe, so rows without a group are numbered
+    # among themselves.
     cond = (F.col("_pid") == F.col("_opid")) & F.col(group).eqNullSafe(F.col("_ogroup"))
-    joined = local.join(offsets, cond, "left")
-    return joined.withColumn(name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")).drop(
-        "_pid", "_pos", "_first", "_before", "_opid", "_ogroup"
+    joined = ranged.withColumn("_pos", place).join(offsets, cond, "left")
+    return joined.withColumn(name, (F.col("_before") + F.col("_pos")).cast("bigint")).drop(
+        "_pid", "_pos", "_before", "_opid", "_ogroup"
     )
 
 
@@ -55,9 +57,7 @@ def running_total(
     hot group is spread over many tasks), and the totals of earlier
     partitions of the same group are added from a small offsets table.
     """
-    ranged = _by_range(df, partitions, *[F.col(c).asc_nulls_first() for c in group], F.col(order).asc()).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    ranged = _by_range(df, partitions, *[F.col(c).asc_nulls_first() for c in group], F.col(order).asc())
     local_w = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(value).over(local_w))
     totals = ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_part"))

@@ -7,8 +7,9 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -113,7 +114,7 @@ def load_model(spark: SparkSession, stores: dict[str, str], provider: str, produ
     row = idx.orderBy(F.col("version").desc()).limit(1).collect()
     if not row:
         raise LookupError(f"No saved model for {provider}/{product_id} version {version}")
-    return RandomForestClassificationModel.load(row[0]["model_path"])
+    return DefaultParamsReader.loadParamsInstance(row[0]["model_path"], spark.sparkContext)
 
 
 # ------------------------------------------------------------------ training
@@ -181,7 +182,7 @@ def _ensure_models(spark: SparkSession, data_dir: str, stores: dict[str, str]) -
 def _latest_fits(spark: SparkSession, stores: dict[str, str]) -> list[M.FitResult]:
     rows = latest_models(spark, stores).orderBy(*KEY).collect()
     return [
-        M.FitResult(r["provider"], r["product_id"], RandomForestClassificationModel.load(r["model_path"]), 0.0,
+        M.FitResult(r["provider"], r["product_id"], DefaultParamsReader.loadParamsInstance(r["model_path"], spark.sparkContext), 0.0,
                     {"version": r["version"], "model_path": r["model_path"]})
         for r in rows
     ]
@@ -387,8 +388,13 @@ def task_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_requested_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the model each accepted training task asks for, one per message."""
+    """Fit the model each accepted training task asks for, one per message.
+
+    These models have an index of their own, so scoring jobs go on using
+    those of the regular training job.
+    """
     stores = model_stores(spark, data_dir)
+    stores = stores | {"index": stores["index"] + "_requested", "models": stores["models"] + "_requested"}
     tasks = (
         _dispatched(spark, data_dir)
         .where((F.col("status_code") == 200) & (F.col("action") == "train"))

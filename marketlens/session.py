@@ -67,7 +67,9 @@ def storage_for(spark: SparkSession, data_dir: str, *parts: str) -> str:
     Jobs over the same input share their stores, so reruns are idempotent
     against what an earlier run wrote; other inputs never mix with them.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    # A path with a scheme is absolute; only a local one depends on the current folder.
+    source = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "marketlens", STORE_LAYOUT, tag, *parts])
 
 

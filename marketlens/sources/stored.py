@@ -61,7 +61,9 @@ def read_versioned(spark: SparkSession, path: str, schema: StructType, fmt: str
 
 
 def next_version_path(spark: SparkSession, path: str) -> str:
-    return f"{path}/version={latest_version(spark, path) + 1:06d}"
+    """A new version's folder.  Unfinished versions, left by a stopped job, keep their numbers."""
+    taken = [int(name.split("=", 1)[1]) for name in list_children(spark, path) if name.startswith("version=")]
+    return f"{path}/version={max(taken, default=0) + 1:06d}"
 
 
 def write_versioned(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
