@@ -162,6 +162,25 @@ def labelled_secrets(documents: DataFrame, sample_rows: int, per_kind: int) -> l
     return chosen
 
 
+def _span_finder(documents: DataFrame, sample_rows: int, per_kind: int):
+    """A function that lists the (kind, start, end) of each of some texts, with formats learned from ``documents``."""
+    secrets = labelled_secrets(documents, sample_rows, per_kind)
+    model = FormatModel(secrets) if secrets else None
+
+    def spans_of(texts: list[str | None]) -> Iterator[list[tuple[str, int, int]]]:
+        fits = model.finder() if model else None
+        for text in texts:
+            spans = [(kind, start, end) for start, end, kind, _ in rule_matches(text or "")]
+            if fits:
+                for match in _CANDIDATE.finditer(text or ""):
+                    start, end = match.span()
+                    if fits(match[0]) and all(end <= s or e <= start for _, s, e in spans):
+                        spans.append((LEARNED, start, end))
+            yield sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
+
+    return spans_of
+
+
 def find_secrets(documents: DataFrame, sample_rows: int = 20_000, per_kind: int = 300) -> DataFrame:
     """Find secrets in all ``documents`` (doc_id, text), each text searched whole.
 
@@ -172,26 +191,17 @@ def find_secrets(documents: DataFrame, sample_rows: int = 20_000, per_kind: int
     are learned from a bounded sample; without any labelled credential, only
     the rules apply.  A null text has no spans, nor has an empty one.
     """
-    ids = F.col("doc_id").cast("bigint").alias("doc_id")
-    documents = documents.select(ids, "text")
-    secrets = labelled_secrets(documents, sample_rows, per_kind)
-    model = FormatModel(secrets) if secrets else None
+    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    spans_of = _span_finder(documents, sample_rows, per_kind)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fits = model.finder() if model else None
+        kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
         for batch in batches:
             for part in slices(batch, "text"):
-                found = []
-                for text in part.column("text").to_pylist():
-                    spans = [(kind, start, end) for start, end, kind, _ in rule_matches(text or "")]
-                    if fits:
-                        for match in _CANDIDATE.finditer(text or ""):
-                            start, end = match.span()
-                            if fits(match[0]) and all(end <= s or e <= start for _, s, e in spans):
-                                spans.append((LEARNED, start, end))
-                    spans.sort(key=lambda span: (span[1], KINDS.index(span[0])))
-                    found.append([{"kind": kind, "start": start, "end": end} for kind, start, end in spans])
-                kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+                found = [
+                    [{"kind": k, "start": a, "end": b} for k, a, b in spans]
+                    for spans in spans_of(part.column("text").to_pylist())
+                ]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.list_(kind))], ["doc_id", "spans"])
 
     return documents.mapInArrow(search, f"doc_id bigint, spans {SPANS}")
@@ -202,29 +212,38 @@ def span_list(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
-def redact_secrets(documents: DataFrame, mask: str = "[secret]", **options) -> DataFrame:
+def masked(text: str, spans: list[tuple[str, int, int]], mask: str) -> str:
+    """``text`` with ``mask`` for each span; spans that overlap share one."""
+    pieces, at = [], 0
+    for _, start, end in spans:
+        if start >= at:
+            pieces += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
+def redact_secrets(
+    documents: DataFrame, mask: str = "[secret]", sample_rows: int = 20_000, per_kind: int = 300
+) -> DataFrame:
     """``documents`` with every found span replaced by ``mask``, and ``n_chars`` counted again where it changes.
 
-    Documents without secrets stay exactly as they are.
+    Documents without secrets stay exactly as they are.  Rows are rewritten
+    where they are read, without a join.
     """
-    found = find_secrets(documents, **options).where(F.size("spans") > 0)
-    columns = documents.columns
-    marked = documents.join(found, "doc_id", "left")
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-
-    def step(state: Column, span: Column) -> Column:
-        # A span that begins inside the one before it only makes that one longer.
-        apart = span["start"] >= state["at"]
-        between = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        text = F.when(apart, F.concat(state["text"], between, F.lit(mask))).otherwise(state["text"])
-        return F.struct(text.alias("text"), F.greatest(state["at"], span["end"]).alias("at"))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-
-    cleaned = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", start, step, finish))
-    out = marked.withColumn("_cleaned", cleaned)
-    if "n_chars" in columns:
-        recount = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("_cleaned"))
-        out = out.withColumn("n_chars", recount.cast(documents.schema["n_chars"].dataType))
-    return out.withColumn("text", F.col("_cleaned")).select(*columns)
+    spans_of = _span_finder(documents, sample_rows, per_kind)
+
+    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                names, columns = part.schema.names, part.columns
+                texts = part.column("text").to_pylist()
+                found = list(spans_of(texts))
+                clean = [masked(text, spans, mask) if spans else text for text, spans in zip(texts, found)]
+                columns[names.index("text")] = pa.array(clean, part.column("text").type)
+                if "n_chars" in names:
+                    old = part.column("n_chars")
+                    sizes = [len(text) if spans else n for text, spans, n in zip(clean, found, old.to_pylist())]
+                    columns[names.index("n_chars")] = pa.array(sizes, old.type)
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    return documents.mapInArrow(redact, documents.schema)

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.words import Words, mix, slices
-from marketlens.sources.stored import materialize
 
 HASH_BITS = 18
 # Words are hashed whole and by their first bytes, which stand for a word's stem.
@@ -191,6 +190,20 @@ def fit_scorers(documents: DataFrame, labels: DataFrame, sample_rows: int) -> di
     return scorers
 
 
+def _judge(documents: DataFrame, labels: DataFrame, sample_rows: int):
+    """A function that cuts batches into parts and gives each with its scores by fault."""
+    shared = documents.sparkSession.sparkContext.broadcast(fit_scorers(documents, labels, sample_rows))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = Words(part.column("text"))
+                features, shown = hashed(words), signs(words, words.hashes())
+                yield part, [shared.value[fault].score(words, features, shown) for fault in FAULTS]
+
+    return judge
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> DataFrame:
     """Score every document of ``documents`` (doc_id, text), its whole text read.
 
@@ -202,17 +215,13 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 80
     reviews only the heuristics are learned from, which know no toxic words.
     """
     documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    shared = documents.sparkSession.sparkContext.broadcast(fit_scorers(documents, labels, sample_rows))
+    judge = _judge(documents, labels, sample_rows)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words = Words(part.column("text"))
-                features, shown = hashed(words), signs(words, words.hashes())
-                scores = [pa.array(shared.value[fault].score(words, features, shown)) for fault in FAULTS]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *scores], ["doc_id", *FAULTS])
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores in judge(batches):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, scores)], ["doc_id", *FAULTS])
 
-    return documents.mapInArrow(judge, "doc_id bigint, junk double, toxic double")
+    return documents.mapInArrow(score, "doc_id bigint, junk double, toxic double")
 
 
 def good(scores: DataFrame) -> DataFrame:
@@ -220,7 +229,12 @@ def good(scores: DataFrame) -> DataFrame:
     return scores.where("junk < 0.5 and toxic < 0.5")
 
 
-def keep_good(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """``documents`` without those that the classifier rejects."""
-    rejected = materialize(score_quality(documents, labels, **options).where("junk >= 0.5 or toxic >= 0.5"), "rejected")
-    return documents.join(rejected.select("doc_id"), "doc_id", "left_anti")
+def keep_good(documents: DataFrame, labels: DataFrame, sample_rows: int = 8000) -> DataFrame:
+    """``documents`` without those that the classifier rejects, judged and kept in one pass over the rows."""
+    judge = _judge(documents, labels, sample_rows)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores in judge(batches):
+            yield part.filter(pa.array(np.max(scores, axis=0) < 0.5))
+
+    return documents.mapInArrow(keep, documents.schema)
