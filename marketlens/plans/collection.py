@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import candles as C
 from marketlens.operators import ingest as G
 from marketlens.session import storage_for
-from marketlens.sources.stored import append_new, materialize, path_exists
+from marketlens.sources.stored import append_new, finished_parts, materialize, write_versioned
 from marketlens.sources.tables import read_table
 
 DEAD_LETTER_COLUMNS = ["queue", "message_id", "first_received_at", "body", "status_code", "reason"]
@@ -54,18 +54,33 @@ def order_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_lines(lines: DataFrame, folder: str) -> None:
     """Append new ``(message_id, pos)`` lines as text under ``provider/product/dataset``.
 
-    A key ledger beside the text objects makes reruns add nothing.
+    Every call that brings new lines adds a numbered part: first its keys,
+    then its text.  Keys count only once the text of their part is complete,
+    and readers take complete parts only, so a run that stops halfway
+    neither loses lines nor repeats them.
     """
     spark = lines.sparkSession
-    ledger = folder + "/_keys"
-    keys = ["message_id", "pos"]
-    if path_exists(spark, ledger):
-        lines = lines.join(spark.read.parquet(ledger).select(*keys), keys, "left_anti")
+    keys, ledger, objects = ["message_id", "pos"], folder + "/keys", folder + "/objects"
+    done = [f"{ledger}/version={number:06d}" for number in finished_parts(spark, objects)]
+    if done:
+        lines = lines.join(spark.read.parquet(*done).select(*keys), keys, "left_anti")
     fresh = materialize(lines, "new_lines")
-    fresh.select(*keys).write.mode("append").parquet(ledger)
-    fresh.select("provider", "product_id", "dataset", "line").write.mode("append").partitionBy(
+    if fresh.isEmpty():
+        return
+    part = write_versioned(fresh.select(*keys), ledger).rsplit("/", 1)[1]
+    fresh.select("provider", "product_id", "dataset", "line").write.partitionBy(
         "provider", "product_id", "dataset"
-    ).text(folder + "/objects")
+    ).text(f"{objects}/{part}")
+
+
+def stored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All lines appended to ``folder``, each with its provider, product and dataset."""
+    schema = "line string, provider string, product_id string, dataset string, version int"
+    parts = finished_parts(spark, folder + "/objects")
+    if not parts:
+        return spark.createDataFrame([], schema).drop("version")
+    read = spark.read.schema(schema).option("basePath", folder + "/objects")
+    return read.text(list(parts.values())).drop("version")
 
 
 def write_candles(spark: SparkSession, data_dir: str) -> DataFrame:

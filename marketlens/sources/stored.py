@@ -52,6 +52,11 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(done)
 
 
+def finished_parts(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folders of the versions under ``path`` that were written completely, by number."""
+    return {n: f"{path}/version={n:06d}" for n in _versions(spark, path)}
+
+
 def latest_version(spark: SparkSession, path: str) -> int:
     versions = _versions(spark, path)
     return versions[-1] if versions else 0

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import collection, insights, learning, market
 from marketlens.session import storage_for
+from marketlens.sources.stored import finished_parts, next_version_path
 from marketlens.streaming import jobs as streaming
 
 
@@ -91,3 +92,48 @@ def test_candle_store_merge_is_idempotent(spark, sf0001):
     first = _rows(market.merge_candle_store(spark, sf0001), ["provider", "product_id", "granularity", "start"])
     second = _rows(market.merge_candle_store(spark, sf0001), ["provider", "product_id", "granularity", "start"])
     assert first == second
+
+
+def _parts(spark, store):
+    return sorted(finished_parts(spark, store))
+
+
+def test_unchanged_candles_write_no_new_version(spark, sf0001):
+    store = market.candle_store_paths(spark, sf0001)["store"]
+    market.merge_candle_store(spark, sf0001)
+    before = _parts(spark, store)
+    market.merge_candle_store(spark, sf0001)
+    assert _parts(spark, store) == before
+
+
+def test_candle_store_ignores_a_merge_that_stopped_halfway(spark, sf0001, tmp_path):
+    paths = {"store": str(tmp_path / "candles"), "rejects": str(tmp_path / "rejects")}
+    candles = spark.read.parquet(f"{sf0001}/exchange_candles.parquet")
+    half = F.pmod(F.xxhash64("product_id", "start", "fetched_at"), F.lit(2)) == 0
+    market.upsert_candles(spark, candles.where(half), paths)
+    # What a stopped merge leaves: some rows of a new version, without the mark of a complete one.
+    rest = market.read_candle_store(spark, paths["store"]).limit(5).drop("version")
+    stopped = next_version_path(spark, paths["store"])
+    unmarked = rest.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.partitionBy("day").parquet(stopped)
+    assert not os.path.exists(f"{stopped}/_SUCCESS")
+    market.upsert_candles(spark, candles.where(~half), paths)
+    merged = market.read_candle_store(spark, paths["store"]).select(*market.STORE_COLUMNS)
+    whole = market.merge_candle_store(spark, sf0001).select(*market.STORE_COLUMNS)
+    key = ["provider", "product_id", "granularity", "start"]
+    assert _rows(merged, key) == _rows(whole, key)
+
+
+def test_lines_survive_a_stop_between_keys_and_text(spark, tmp_path):
+    folder = str(tmp_path / "lines")
+    columns = "message_id string, pos int, provider string, product_id string, dataset string, line string"
+    rows = [(f"m{i}", i % 3, "P", "A-B", "historical", f"{i},1,2") for i in range(20)]
+    collection.append_lines(spark.createDataFrame(rows[:8], columns), folder)
+    # What a stopped run leaves: the keys of its lines, but no text.
+    keys = spark.createDataFrame(rows[8:12], columns).select("message_id", "pos")
+    keys.write.parquet(next_version_path(spark, folder + "/keys"))
+    for _ in range(2):
+        collection.append_lines(spark.createDataFrame(rows, columns), folder)
+        stored = collection.stored_lines(spark, folder).collect()
+        assert sorted(r["line"] for r in stored) == sorted(r[-1] for r in rows)
+    assert {(r["provider"], r["product_id"], r["dataset"]) for r in stored} == {("P", "A-B", "historical")}
