@@ -387,55 +387,70 @@ def task_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatched.select(*T.DISPATCH_COLUMNS)
 
 
+REQUESTED_SCHEMA = (
+    "message_id string, provider string, product_id string, model_class string, hyperparameters map<string,string>, "
+    "training_samples bigint, model_path string, val_auc double, correlation_id string, status string, "
+    "training_time_ms bigint"
+)
+
+
+def _fit_requested(samples: DataFrame, key: tuple[str, str], kind: str, params: dict[str, str]):
+    """Fit one product's model; returns it with its validation AUC.
+
+    Boosted trees are fitted again with the best number of rounds, so that
+    the model returned is the one that the AUC belongs to.
+    """
+    train = samples.where(F.col("dataset") == "train")
+    fit = M.fit_each(train, [key], lambda p, q: M.estimator(kind, params), 1)[0]
+    if kind == M.BOOSTED_TREES:
+        _, best, val_auc = _boosted_rounds([fit], samples)[key]
+        if best and best < fit.model.getNumTrees:
+            shorter = params | {"n_estimators": str(best)}
+            seconds = fit.seconds
+            fit = M.fit_each(train, [key], lambda p, q: M.estimator(kind, shorter), 1)[0]
+            fit.seconds += seconds
+        return fit, val_auc
+    scored = M.score_each([fit], samples.where(F.col("dataset") == "validation"))
+    row = X.roc_auc(scored, KEY).first()
+    return fit, row["auc"] if row else None
+
+
 def train_requested_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model each accepted training task asks for, one per message.
 
-    These models have an index of their own, so scoring jobs go on using
-    those of the regular training job.
+    Each message's completion event is stored as soon as its model is saved,
+    and messages that have one are not trained again.  These models have an
+    index of their own, so scoring jobs go on using those of the regular
+    training job.
     """
     stores = model_stores(spark, data_dir)
-    stores = stores | {"index": stores["index"] + "_requested", "models": stores["models"] + "_requested"}
+    stores = stores | {name: stores[name] + "_requested" for name in ("index", "models", "events")}
     tasks = (
         _dispatched(spark, data_dir)
         .where((F.col("status_code") == 200) & (F.col("action") == "train"))
         .select("message_id", *KEY, "correlation_id", "model_class", "hyperparameters")
+        .join(read_appended(spark, stores["events"], REQUESTED_SCHEMA).select("message_id"), "message_id", "left_anti")
         .orderBy("message_id")
         .collect()
     )
-    samples = _cached(labelled_samples(spark, data_dir))
-    counts = {
-        (r["provider"], r["product_id"]): r["n"]
-        for r in samples.where(F.col("dataset") == "train").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    results = []
-    events = []
+    if tasks:
+        samples = _cached(labelled_samples(spark, data_dir))
+        per_product = samples.where(F.col("dataset") == "train").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+        counts = {(r["provider"], r["product_id"]): r["n"] for r in per_product.collect()}
     for t in tasks:
         key = (t["provider"], t["product_id"])
         model_class = t["model_class"] or M.RANDOM_FOREST
         kind = M.BOOSTED_TREES if model_class == M.BOOSTED_TREES else M.RANDOM_FOREST
         params = M.effective_hyperparameters(dict(t["hyperparameters"] or {}))
         n = counts.get(key, 0)
-        if n == 0:
-            results.append((t["message_id"], *key, model_class, params, 0, None, None))
-            continue
-        fit = M.fit_each(samples.where(F.col("dataset") == "train"), [key], lambda p, q: M.estimator(kind, params), 1)[0]
-        if kind == M.BOOSTED_TREES:
-            val_auc = _boosted_rounds([fit], samples)[key][2]
-        else:
-            scored = M.score_each([fit], samples.where(F.col("dataset") == "validation"))
-            row = X.roc_auc(scored, KEY).collect()
-            val_auc = row[0]["auc"] if row else None
-        saved = save_models(spark, [fit], stores)[key]
-        results.append((t["message_id"], *key, model_class, params, n, saved[1], val_auc))
-        events.append((t["message_id"], *key, t["correlation_id"], "completed", saved[1], int(fit.seconds * 1000)))
-    if events:
-        spark.createDataFrame(
-            events,
-            "message_id string, provider string, product_id string, correlation_id string, status string, "
-            "model_path string, training_time_ms bigint",
-        ).write.mode("append").parquet(stores["events"] + "_requested")
-    return spark.createDataFrame(
-        results,
-        "message_id string, provider string, product_id string, model_class string, "
-        "hyperparameters map<string,string>, training_samples bigint, model_path string, val_auc double",
-    )
+        path = val_auc = took = None
+        if n:
+            fit, val_auc = _fit_requested(samples, key, kind, params)
+            path = save_models(spark, [fit], stores)[key][1]
+            took = int(fit.seconds * 1000)
+        event = (
+            t["message_id"], *key, model_class, params, n, path, val_auc, t["correlation_id"],
+            "completed" if n else "no_samples", took,
+        )
+        spark.createDataFrame([event], REQUESTED_SCHEMA).write.mode("append").parquet(stores["events"])
+    return read_appended(spark, stores["events"], REQUESTED_SCHEMA).drop("correlation_id", "status", "training_time_ms")
