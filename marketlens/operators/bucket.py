@@ -9,10 +9,12 @@ with column expressions, one line per row, without a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import parse_decimal, parse_decimal_or_zero, parse_whole_number
+from marketlens.functions import decimal_text_or_zero, parse_decimal, parse_decimal_or_zero, parse_whole_number
+from marketlens.operators.ingest import conversion_label
+from marketlens.schemas import ORDER_FEATURES
 
 N_ORDER_FEATURES = 8
 CSV_FIELDS = ["start", "open", "high", "low", "close", "volume", "trend"]
@@ -96,6 +98,30 @@ def csv_to_libsvm(lines: DataFrame) -> DataFrame:
     return rows.select("object_key", "line_no", "provider", "product_id", libsvm.alias("libsvm"))
 
 
+ORDER_FILE_KEY = ["provider", "product_id", "message_id"]
+
+
+def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of headerless CSV files: the eight order features by position, then the side.
+
+    Files lie under ``provider=…/product_id=…/message_id=…``.  ``line_no``
+    counts a file's records from 1; a quoted field may hold line breaks.
+    """
+    columns = [*ORDER_FEATURES, "side", *ORDER_FILE_KEY]
+    reader = spark.read.schema(", ".join(f"{c} string" for c in columns)).option("multiLine", True).option("escape", '"')
+    # A file is read whole by one task, so the ids grow in the order of its records.
+    rows = reader.csv(folder).select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    line_no = F.row_number().over(Window.partitionBy("_file").orderBy("_at"))
+    return rows.withColumn("line_no", line_no).drop("_file", "_at")
+
+
+def orders_to_libsvm(orders: DataFrame) -> DataFrame:
+    """LIBSVM line per order: 1 for a sale, else 0, then the eight order features."""
+    parts = [F.concat(F.lit(f"{i}:"), F.coalesce(decimal_text_or_zero(f), F.lit("0"))) for i, f in enumerate(ORDER_FEATURES, 1)]
+    libsvm = F.concat_ws(" ", conversion_label(F.col("side")).cast("string"), *parts)
+    return orders.select("message_id", "line_no", "provider", "product_id", libsvm.alias("libsvm"))
+
+
 def read_libsvm(lines: DataFrame, n_features: int = N_ORDER_FEATURES) -> DataFrame:
     """Label and fixed-width feature vector of every train/validation LIBSVM line.
 

@@ -8,7 +8,7 @@ the latest fetch per ``(provider, product_id, granularity, start)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import parse_decimal, parse_positive_decimal, parse_whole_number
@@ -185,3 +185,55 @@ def merge_store(current: DataFrame, batch_rows: DataFrame) -> DataFrame:
     return both.groupBy(*STORE_KEY).agg(
         latest.alias("_v"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("fetch_times")))).alias("fetch_times")
     ).select(*STORE_KEY, "_v.*", "fetch_times")
+
+
+HOUR_SECONDS = 3600
+# Missing hours are first laid out in spans of this many, so that no long gap becomes one huge array.
+GAP_SPAN = 10_000
+
+
+def candle_gaps(cleaned: DataFrame) -> DataFrame:
+    """The whole hours between a product's first and last candle that no candle starts at.
+
+    ``cleaned`` has one row per product and start.  Each candle looks at the
+    next one and gives a row for every whole hour in between.
+    """
+    later = F.lead("start").over(Window.partitionBy(*KEY).orderBy("start"))
+    first = F.col("start") - F.pmod("start", F.lit(HOUR_SECONDS)) + HOUR_SECONDS
+    missing = F.floor((F.col("_next") - 1 - F.col("_first")) / HOUR_SECONDS)
+    span = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_missing"), F.lit(GAP_SPAN).cast("bigint")))
+    last = F.least(F.col("_span") + GAP_SPAN - 1, F.col("_missing"))
+    gaps = (
+        cleaned.select(*KEY, "start", later.alias("_next"), first.alias("_first"))
+        .where(F.col("_first") < F.col("_next"))
+        .select(*KEY, "_first", missing.alias("_missing"))
+        .select(*KEY, "_first", "_missing", span.alias("_span"))
+        .select(*KEY, "_first", F.explode(F.sequence("_span", last)).alias("_hour"))
+    )
+    return gaps.select(*KEY, (F.col("_first") + F.col("_hour") * HOUR_SECONDS).alias("start"))
+
+
+def reconcile_candles(cleaned: DataFrame, bars: DataFrame) -> DataFrame:
+    """Fetched candles beside the bars of the trades they summarise, by product and start.
+
+    Either side has at most one row per key, so both are stacked and merged
+    by one aggregate, which also matches keys that hold nulls.
+    """
+    key = [*KEY, "start"]
+    fetched = cleaned.select(*key, F.col("close").alias("candle_close"), "high", "low")
+    traded = bars.select(*key, F.col("close").alias("trade_close"), F.col("high").alias("_top"), F.col("low").alias("_bottom"))
+    values = ["candle_close", "high", "low", "trade_close", "_top", "_bottom"]
+    both = fetched.unionByName(traded, allowMissingColumns=True).groupBy(*key).agg(*[F.max(c).alias(c) for c in values])
+    found_in = (
+        F.when(F.col("trade_close").isNull(), "candles").when(F.col("candle_close").isNull(), "trades").otherwise("both")
+    )
+    comparable = F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("_top").isNotNull()
+    outside = (F.col("_top") > F.col("high")) | (F.col("_bottom") < F.col("low"))
+    return both.select(
+        *key,
+        found_in.alias("found_in"),
+        "candle_close",
+        "trade_close",
+        (F.col("trade_close") - F.col("candle_close")).alias("close_difference"),
+        F.when(comparable, outside).alias("outside_range"),
+    )

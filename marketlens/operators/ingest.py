@@ -246,6 +246,24 @@ def order_samples(classified: DataFrame) -> DataFrame:
 ORDER_ROW_COLUMNS = ["message_id", "pos", "provider", "product_id", "correlation_id", "label", "features", "dataset"]
 
 
+def position_totals(orders: DataFrame) -> DataFrame:
+    """Sizes, values and fees of each product's orders, summed; unreadable values count as 0."""
+    def value(name: str) -> Column:
+        return F.col("features")[ORDER_FEATURES.index(name)]
+
+    def total(name: str, side: str) -> Column:
+        return F.sum(F.when(F.col("side") == side, value(name)).otherwise(0.0))
+
+    return orders.groupBy("provider", "product_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        total("filled_size", "BUY").alias("bought_size"),
+        total("filled_value", "BUY").alias("bought_value"),
+        total("filled_size", "SELL").alias("sold_size"),
+        total("filled_value", "SELL").alias("sold_value"),
+        F.sum(value("total_fees")).alias("fees"),
+    )
+
+
 def order_line() -> Column:
     """Dense one-based LIBSVM line ``label 1:v ... 8:v``; unreadable values become ``0``."""
     parts = [F.concat(F.lit(f"{i}:"), decimal_text_or_zero("_raw_" + f)) for i, f in enumerate(ORDER_FEATURES, 1)]

@@ -2,9 +2,9 @@
 
 Samples are ``(provider, product_id, dataset, label, features)`` rows with
 the eight order features.  Each product gets its own model, fitted by a
-distributed MLlib job on that product's partition-pruned rows; several
-fits run concurrently from a small thread pool, as Spark schedules jobs
-from different threads side by side.  For very many products a pooled
+distributed MLlib job on that product's rows alone: samples are stored in
+one folder per product.  Several fits run concurrently from a small thread
+pool, as Spark schedules jobs from different threads side by side.  For very many products a pooled
 model with the product as a categorical feature is provided as well.
 """
 
@@ -41,12 +41,18 @@ TREE_MEMORY_MB = 1024
 
 FEATURES_COL = "fv"
 LABEL_COL = "label_d"
+# Provider and product in one value, by which stored samples are partitioned.
+PRODUCT_COL = "product_key"
 
 
 def with_vectors(samples: DataFrame) -> DataFrame:
     return samples.withColumn(FEATURES_COL, array_to_vector("features")).withColumn(
         LABEL_COL, F.col("label").cast("double")
-    )
+    ).withColumn(PRODUCT_COL, F.concat_ws("/", *KEY))
+
+
+def product_rows(samples: DataFrame, provider: str, product_id: str) -> DataFrame:
+    return samples.where(F.col(PRODUCT_COL) == f"{provider}/{product_id}")
 
 
 def effective_hyperparameters(overrides: dict[str, str] | None = None) -> dict[str, str]:
@@ -56,10 +62,17 @@ def effective_hyperparameters(overrides: dict[str, str] | None = None) -> dict[s
 
 
 def estimator(model_class: str, params: dict[str, str]):
-    """MLlib estimator for a model class and text hyperparameters."""
+    """MLlib estimator for a model class and text hyperparameters.
+
+    ``colsample_bytree`` is the share of features tried per split and
+    ``min_child_weight`` the least number of samples on either side of it.
+    A forest has no ``learning_rate``.
+    """
     depth = int(float(params.get("max_depth", "6")))
     rounds = int(float(params.get("n_estimators", "100")))
     seed = int(float(params.get("random_state", "42")))
+    features = str(float(params["colsample_bytree"])) if "colsample_bytree" in params else "auto"
+    least = max(1, int(float(params.get("min_child_weight", "1"))))
     if model_class == BOOSTED_TREES:
         return GBTClassifier(
             featuresCol=FEATURES_COL,
@@ -69,6 +82,8 @@ def estimator(model_class: str, params: dict[str, str]):
             stepSize=float(params.get("learning_rate", "0.1")),
             subsamplingRate=float(params.get("subsample", "0.8")),
             lossType="logistic",
+            featureSubsetStrategy="all" if features == "auto" else features,
+            minInstancesPerNode=least,
             seed=seed,
         )
     return RandomForestClassifier(
@@ -76,6 +91,9 @@ def estimator(model_class: str, params: dict[str, str]):
         labelCol=LABEL_COL,
         numTrees=rounds,
         maxDepth=depth,
+        subsamplingRate=float(params.get("subsample", "1.0")),
+        featureSubsetStrategy=features,
+        minInstancesPerNode=least,
         seed=seed,
         maxMemoryInMB=TREE_MEMORY_MB,
     )
@@ -99,9 +117,8 @@ def fit_each(
     """Fit ``make(provider, product)`` on each product's rows; fits run concurrently."""
     def fit_one(key: tuple[str, str]) -> FitResult:
         provider, product = key
-        rows = samples.where((F.col("provider") == provider) & (F.col("product_id") == product))
         started = time.time()
-        model = make(provider, product).fit(rows)
+        model = make(provider, product).fit(product_rows(samples, provider, product))
         return FitResult(provider, product, model, time.time() - started)
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
@@ -127,8 +144,7 @@ def score_each(fits: list[FitResult], samples: DataFrame) -> DataFrame | None:
     """
     scored = None
     for f in fits:
-        rows = samples.where((F.col("provider") == f.provider) & (F.col("product_id") == f.product_id))
-        part = class1_score(f.model, rows)
+        part = class1_score(f.model, product_rows(samples, f.provider, f.product_id))
         scored = part if scored is None else scored.unionByName(part)
     if scored is None:
         return None

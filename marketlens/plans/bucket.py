@@ -32,14 +32,20 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.assemble_features(_lines(spark, data_dir))
 
 
-def convert_csv_to_libsvm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def convert_csv_to_libsvm(
+    spark: SparkSession, data_dir: str, output: str | None = None, products: DataFrame | None = None
+) -> DataFrame:
     """Convert every historical CSV object to LIBSVM and store one object per source.
 
+    With ``products`` (provider, product_id), only their objects are converted.
+
     Output objects go under ``provider=…/product_id=…/source=<name>.libsvm``
     in a new version folder of ``output``; the newest version replaces the
     earlier runs' output without deleting it.
     """
     converted = B.csv_to_libsvm(_lines(spark, data_dir))
+    if products is not None:
+        converted = converted.join(products, KEY, "left_semi")
     out = output or storage_for(spark, data_dir, "converted")
     name = F.regexp_replace(F.element_at(F.split("object_key", "/"), -1), r"\.csv$", ".libsvm")
     (
@@ -54,6 +60,29 @@ def convert_csv_to_libsvm(spark: SparkSession, data_dir: str, output: str | None
     return converted
 
 
+def convert_order_csv(
+    spark: SparkSession, folder: str, output: str, products: DataFrame | None = None
+) -> DataFrame:
+    """Convert the order CSV files in ``folder`` to LIBSVM, one file per source file.
+
+    The files go to a new version folder of ``output``, which replaces that
+    of an earlier run.  With ``products`` (provider, product_id), only their
+    files are converted.
+    """
+    converted = B.orders_to_libsvm(B.read_order_files(spark, folder))
+    if products is not None:
+        converted = converted.join(products, KEY, "left_semi")
+    target = next_version_path(spark, output)
+    (
+        converted.repartition(*B.ORDER_FILE_KEY)
+        .sortWithinPartitions(*B.ORDER_FILE_KEY, "line_no")
+        .select(*B.ORDER_FILE_KEY, "libsvm")
+        .write.partitionBy(*B.ORDER_FILE_KEY)
+        .text(target)
+    )
+    return converted
+
+
 def read_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and eight-feature vector of every train and validation LIBSVM line."""
     return B.read_libsvm(_lines(spark, data_dir)).select(*B.LIBSVM_COLUMNS)

@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -66,9 +67,9 @@ def _train_products(samples: DataFrame) -> list[tuple[str, str]]:
     return [(r["provider"], r["product_id"]) for r in rows]
 
 
-def _cached(samples: DataFrame) -> DataFrame:
-    """Materialise the parsed samples once (in the shared folder) for many fits."""
-    return materialize(samples, "samples")
+def stored_samples(samples: DataFrame) -> DataFrame:
+    """Store the parsed samples once, a folder per product, so that fits and scoring read only their product's rows."""
+    return materialize(samples.hint("rebalance", F.col(M.PRODUCT_COL)), "samples", [M.PRODUCT_COL])
 
 
 # ---------------------------------------------------------------- model index
@@ -121,13 +122,13 @@ def load_model(spark: SparkSession, stores: dict[str, str], provider: str, produ
 
 
 def _forest(provider: str, product: str):
-    return M.estimator(M.RANDOM_FOREST, M.effective_hyperparameters())
+    return M.estimator(M.RANDOM_FOREST, M.FOREST_REPORTED)
 
 
 def train_models_job(spark: SparkSession, data_dir: str, correlation_id: str | None = None) -> DataFrame:
     """Fit, evaluate, save and report one random forest per product."""
     stores = model_stores(spark, data_dir)
-    samples = _cached(labelled_samples(spark, data_dir))
+    samples = stored_samples(labelled_samples(spark, data_dir))
     fits = M.fit_each(samples.where(F.col("dataset") == "train"), _train_products(samples), _forest)
     saved = save_models(spark, fits, stores)
     report = _training_report(spark, fits, samples, saved, correlation_id)
@@ -199,7 +200,7 @@ def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sample with its product's latest model."""
     stores = model_stores(spark, data_dir)
     _ensure_models(spark, data_dir, stores)
-    samples = labelled_samples(spark, data_dir)
+    samples = stored_samples(labelled_samples(spark, data_dir))
     scored = M.score_each(_latest_fits(spark, stores), samples)
     return scored.select("object_key", "line_no", *KEY, "dataset", "label", "score", "prediction")
 
@@ -218,7 +219,7 @@ def predict_models_job(spark: SparkSession, data_dir: str, correlation_id: str |
     """Re-score validation samples with each product's latest model and report."""
     stores = model_stores(spark, data_dir)
     _ensure_models(spark, data_dir, stores)
-    validation = labelled_samples(spark, data_dir).where(F.col("dataset") == "validation")
+    validation = stored_samples(labelled_samples(spark, data_dir).where(F.col("dataset") == "validation"))
     fits = _latest_fits(spark, stores)
     scored = M.score_each(fits, validation)
     with_model = spark.createDataFrame([(f.provider, f.product_id) for f in fits], "provider string, product_id string")
@@ -248,7 +249,7 @@ def predict_models_job(spark: SparkSession, data_dir: str, correlation_id: str |
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest per product (100 trees, depth 6, seed 42) with validation AUC."""
-    samples = _cached(labelled_samples(spark, data_dir))
+    samples = stored_samples(labelled_samples(spark, data_dir))
     fits = M.fit_each(samples.where(F.col("dataset") == "train"), _train_products(samples), _forest)
     ev = M.evaluation(materialize(M.score_each(fits, samples), "scored"))
     return ev.where(F.col("training_samples").isNotNull()).select(
@@ -266,9 +267,7 @@ def _boosted_rounds(fits: list[M.FitResult], samples: DataFrame) -> dict[tuple[s
     out = {}
     parts = None
     for f in fits:
-        rows = samples.where(
-            (F.col("provider") == f.provider) & (F.col("product_id") == f.product_id) & (F.col("dataset") == "validation")
-        )
+        rows = M.product_rows(samples, f.provider, f.product_id).where(F.col("dataset") == "validation")
         margins = M.per_round_margins(f.model, rows).select(*KEY, "label", F.posexplode("margins").alias("round", "score"))
         parts = margins if parts is None else parts.unionByName(margins)
     if parts is not None:
@@ -288,7 +287,7 @@ def _boosted_rounds(fits: list[M.FitResult], samples: DataFrame) -> dict[tuple[s
 
 def train_boosted_trees(spark: SparkSession, data_dir: str, overrides: dict[str, str] | None = None) -> DataFrame:
     """Boosted trees per product with AUC-based early stopping on validation rows."""
-    samples = _cached(labelled_samples(spark, data_dir))
+    samples = stored_samples(labelled_samples(spark, data_dir))
     params = M.effective_hyperparameters(overrides)
     fits = M.fit_each(
         samples.where(F.col("dataset") == "train"),
@@ -314,7 +313,7 @@ def train_per_product(
 ) -> DataFrame:
     """Fit a chosen estimator per product with default hyperparameters plus overrides."""
     stores = model_stores(spark, data_dir)
-    samples = _cached(labelled_samples(spark, data_dir))
+    samples = stored_samples(labelled_samples(spark, data_dir))
     params = M.effective_hyperparameters(overrides)
     fits = M.fit_each(
         samples.where(F.col("dataset") == "train"), _train_products(samples), lambda p, q: M.estimator(model_class, params)
@@ -335,7 +334,7 @@ def train_per_product(
 
 def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One random forest over all products, with provider and product as categories."""
-    samples = _cached(labelled_samples(spark, data_dir))
+    samples = stored_samples(labelled_samples(spark, data_dir))
     n_cats = samples.select(F.countDistinct("provider", "product_id")).first()[0]
     indexers = [
         StringIndexer(inputCol=c, outputCol=c + "_idx", handleInvalid="keep") for c in ("provider", "product_id")
@@ -363,14 +362,14 @@ def train_pooled_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # -------------------------------------------------------------- task queue
 
 
-def _dispatched(spark: SparkSession, data_dir: str) -> DataFrame:
+def dispatched_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.dispatch(G.first_deliveries(read_table(spark, data_dir, "task_messages")))
 
 
 def task_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and route every task message; record accepted tasks once, dead-letter the rest."""
     stores = model_stores(spark, data_dir)
-    dispatched = _dispatched(spark, data_dir)
+    dispatched = dispatched_tasks(spark, data_dir)
     accepted = dispatched.where(F.col("status_code") == 200).select(
         *T.DISPATCH_COLUMNS, F.lit("pending").alias("state")
     )
@@ -390,10 +389,16 @@ def task_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 REQUESTED_SCHEMA = (
     "message_id string, provider string, product_id string, model_class string, hyperparameters map<string,string>, "
     "training_samples bigint, model_path string, val_auc double, correlation_id string, status string, "
-    "training_time_ms bigint"
+    "training_time_ms bigint, error string"
 )
 
 
+def requested_stores(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Stores of the models that training tasks ask for."""
+    stores = model_stores(spark, data_dir)
+    return stores | {name: stores[name] + "_requested" for name in ("index", "models", "events")}
+
+
 def _fit_requested(samples: DataFrame, key: tuple[str, str], kind: str, params: dict[str, str]):
     """Fit one product's model; returns it with its validation AUC.
 
@@ -419,22 +424,22 @@ def train_requested_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the model each accepted training task asks for, one per message.
 
     Each message's completion event is stored as soon as its model is saved,
-    and messages that have one are not trained again.  These models have an
-    index of their own, so scoring jobs go on using those of the regular
-    training job.
+    and messages that have one are not trained again.  Hyperparameters that
+    no model can be fitted with give an event with the error and no model.
+    These models have an index of their own, so scoring jobs go on using
+    those of the regular training job.
     """
-    stores = model_stores(spark, data_dir)
-    stores = stores | {name: stores[name] + "_requested" for name in ("index", "models", "events")}
+    stores = requested_stores(spark, data_dir)
     tasks = (
-        _dispatched(spark, data_dir)
+        dispatched_tasks(spark, data_dir)
         .where((F.col("status_code") == 200) & (F.col("action") == "train"))
-        .select("message_id", *KEY, "correlation_id", "model_class", "hyperparameters")
+        .select("message_id", "received_at", *KEY, "correlation_id", "model_class", "hyperparameters")
         .join(read_appended(spark, stores["events"], REQUESTED_SCHEMA).select("message_id"), "message_id", "left_anti")
-        .orderBy("message_id")
+        .orderBy("received_at", "message_id")
         .collect()
     )
     if tasks:
-        samples = _cached(labelled_samples(spark, data_dir))
+        samples = stored_samples(labelled_samples(spark, data_dir))
         per_product = samples.where(F.col("dataset") == "train").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
         counts = {(r["provider"], r["product_id"]): r["n"] for r in per_product.collect()}
     for t in tasks:
@@ -444,13 +449,18 @@ def train_requested_models(spark: SparkSession, data_dir: str) -> DataFrame:
         params = M.effective_hyperparameters(dict(t["hyperparameters"] or {}))
         n = counts.get(key, 0)
         path = val_auc = took = None
+        error = None if n else "No training samples"
         if n:
-            fit, val_auc = _fit_requested(samples, key, kind, params)
-            path = save_models(spark, [fit], stores)[key][1]
-            took = int(fit.seconds * 1000)
+            try:
+                fit, val_auc = _fit_requested(samples, key, kind, params)
+                path = save_models(spark, [fit], stores)[key][1]
+                took = int(fit.seconds * 1000)
+            except (ValueError, IllegalArgumentException) as problem:
+                error = f"Hyperparameters not accepted: {problem}"
         event = (
             t["message_id"], *key, model_class, params, n, path, val_auc, t["correlation_id"],
-            "completed" if n else "no_samples", took,
+            "completed" if path else "failed", took, error,
         )
         spark.createDataFrame([event], REQUESTED_SCHEMA).write.mode("append").parquet(stores["events"])
-    return read_appended(spark, stores["events"], REQUESTED_SCHEMA).drop("correlation_id", "status", "training_time_ms")
+    events = read_appended(spark, stores["events"], REQUESTED_SCHEMA)
+    return events.drop("correlation_id", "status", "training_time_ms", "error")

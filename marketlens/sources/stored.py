@@ -141,15 +141,16 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str]
     writer.parquet(path)
 
 
-def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+def materialize(df: DataFrame, name: str = "table", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once to a new folder in the shared root and read it back.
 
     This cuts the lineage like a reliable checkpoint, but computes the plan
-    a single time; the written copy survives lost executors.
+    a single time; the written copy survives lost executors.  A filter on a
+    column of ``partition_by`` then reads only the matching rows' files.
     """
     from marketlens.session import scratch_path
 
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
