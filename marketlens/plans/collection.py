@@ -109,6 +109,11 @@ def map_label(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def position_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was bought, sold and paid in fees per product, over all accepted orders."""
+    return G.position_totals(G.order_samples(_classified(spark, data_dir)))
+
+
 def split_dataset(spark: SparkSession, data_dir: str, seed: int = G.SPLIT_SEED) -> DataFrame:
     """Stable train/validation split of every collection message."""
     ids = read_table(spark, data_dir, "collect_messages").select("message_id").distinct()

@@ -17,6 +17,7 @@ TABLE_COLUMNS = {
     "bucket_lines": ["object_key", "line_no", "line", "last_modified"],
     "trader_logs": ["log_id", "content", "embedding", "product_id", "created_at"],
     "log_queries": ["query_id", "query_text", "embedding", "top_k"],
+    "model_evaluations": ["evaluation_id", "provider", "product_id", "model_version", "evaluated_at", "val_auc"],
     "prompt_catalog": ["prompt_type", "version", "description", "template", "needs_indicators"],
     "model_clients": ["client_name", "style", "model_name", "temperature", "max_tokens", "system_prompt"],
 }
