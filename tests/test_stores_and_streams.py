@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import collection, insights, learning, market
@@ -137,3 +138,30 @@ def test_lines_survive_a_stop_between_keys_and_text(spark, tmp_path):
         stored = collection.stored_lines(spark, folder).collect()
         assert sorted(r["line"] for r in stored) == sorted(r[-1] for r in rows)
     assert {(r["provider"], r["product_id"], r["dataset"]) for r in stored} == {("P", "A-B", "historical")}
+
+
+def test_model_is_not_asked_again_after_a_crash(spark, sf0001, tmp_path):
+    tables, calls = tmp_path / "tables", str(tmp_path / "calls")
+    tables.mkdir()
+    for name in ("prompt_requests", "prompt_catalog", "exchange_candles", "model_clients"):
+        os.symlink(f"{sf0001}/{name}.parquet", tables / f"{name}.parquet")
+
+    class LoggingModel:
+        def __init__(self, crash):
+            self.crash = crash
+
+        def complete(self, request):
+            with open(calls, "a") as log:
+                log.write(request["message_id"] + "\n")
+            if self.crash:
+                os._exit(1)
+            return "reply"
+
+    with pytest.raises(Exception, match="crashed"):
+        insights.insight_batch(spark, str(tables), factory=lambda style, model: LoggingModel(True))
+    rows = insights.insight_batch(spark, str(tables), factory=lambda style, model: LoggingModel(False)).collect()
+    asked = open(calls).read().split()
+    assert asked and len(asked) == len(set(asked))
+    lost = {r["message_id"] for r in rows if r["error"]}
+    assert asked[0] in lost
+    assert all((r["reply"] is None) != (r["error"] is None) for r in rows)
