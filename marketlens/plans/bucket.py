@@ -12,7 +12,7 @@ from marketlens.operators import bucket as B
 from marketlens.operators import metrics as X
 from marketlens.operators import storage as S
 from marketlens.session import storage_for
-from marketlens.sources.stored import next_version_path
+from marketlens.sources.stored import materialize, next_version_path
 from marketlens.sources.tables import read_table
 
 GROUP = [*KEY, "dataset"]
@@ -122,7 +122,8 @@ def compact_dataset(
     lines = _lines(spark, data_dir)
     cutoff = F.timestamp_seconds(F.lit(S.retention_cutoff(as_of, retention_days)))
     kept = lines.where(F.col("last_modified") > cutoff)
-    packed = S.pack_lines(kept, target_bytes)
+    # Both the files and the report are made from this one packing.
+    packed = materialize(S.pack_lines(kept, target_bytes), "packed_lines")
     out = output or storage_for(spark, data_dir, "compacted", uuid.uuid4().hex)
     parts = F.split(F.col("prefix"), "/", -1)
     placed = packed.join(kept.select("object_key", "line_no", "line", "last_modified"), ["object_key", "line_no"])

@@ -442,25 +442,28 @@ def train_requested_models(spark: SparkSession, data_dir: str) -> DataFrame:
         samples = stored_samples(labelled_samples(spark, data_dir))
         per_product = samples.where(F.col("dataset") == "train").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
         counts = {(r["provider"], r["product_id"]): r["n"] for r in per_product.collect()}
-    for t in tasks:
+
+    def fit_task(t) -> tuple:
+        """(fit, validation AUC, error) of a task; without a fit, the error says why."""
         key = (t["provider"], t["product_id"])
-        model_class = t["model_class"] or M.RANDOM_FOREST
-        kind = M.BOOSTED_TREES if model_class == M.BOOSTED_TREES else M.RANDOM_FOREST
-        params = M.effective_hyperparameters(dict(t["hyperparameters"] or {}))
-        n = counts.get(key, 0)
-        path = val_auc = took = None
-        error = None if n else "No training samples"
-        if n:
-            try:
-                fit, val_auc = _fit_requested(samples, key, kind, params)
-                path = save_models(spark, [fit], stores)[key][1]
-                took = int(fit.seconds * 1000)
-            except (ValueError, IllegalArgumentException) as problem:
-                error = f"Hyperparameters not accepted: {problem}"
-        event = (
-            t["message_id"], *key, model_class, params, n, path, val_auc, t["correlation_id"],
-            "completed" if path else "failed", took, error,
-        )
-        spark.createDataFrame([event], REQUESTED_SCHEMA).write.mode("append").parquet(stores["events"])
+        if key not in counts:
+            return None, None, "No training samples"
+        kind = M.BOOSTED_TREES if t["model_class"] == M.BOOSTED_TREES else M.RANDOM_FOREST
+        try:
+            return *_fit_requested(samples, key, kind, M.effective_hyperparameters(t["hyperparameters"])), None
+        except (ValueError, IllegalArgumentException) as problem:
+            return None, None, f"Hyperparameters not accepted: {problem}"
+
+    # Models are fitted side by side, but saved in the order of their tasks, which gives them their versions.
+    with ThreadPoolExecutor(max_workers=M.FIT_THREADS) as pool:
+        for t, (fit, val_auc, error) in zip(tasks, pool.map(fit_task, tasks)):
+            key = (t["provider"], t["product_id"])
+            path = save_models(spark, [fit], stores)[key][1] if fit else None
+            event = (
+                t["message_id"], *key, t["model_class"] or M.RANDOM_FOREST, M.effective_hyperparameters(t["hyperparameters"]),
+                counts.get(key, 0), path, val_auc, t["correlation_id"], "completed" if fit else "failed",
+                int(fit.seconds * 1000) if fit else None, error,
+            )
+            spark.createDataFrame([event], REQUESTED_SCHEMA).write.mode("append").parquet(stores["events"])
     events = read_appended(spark, stores["events"], REQUESTED_SCHEMA)
     return events.drop("correlation_id", "status", "training_time_ms", "error")
