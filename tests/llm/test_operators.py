@@ -138,6 +138,15 @@ def test_shared_passages(spark):
     assert all(r["start"] <= 100 and r["end"] >= 170 for r in rows)
 
 
+def test_shared_passages_behind_frequent_phrases(spark):
+    shared = prose(80, 50).split()
+    # Each early document has one piece of the passage, too short to count, and so some of its signatures.
+    docs = [prose(200 + k, 60) + " " + " ".join(shared[k : k + 12]) + " " + prose(300 + k, 60) for k in range(0, 39, 3)]
+    docs += [prose(k, 90) + " " + " ".join(shared) + " " + prose(k + 1, 70) for k in (400, 402, 404)]
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["first_id"]) for r in rows} == {(14, 13), (15, 13)}
+
+
 def test_neighbours_recall(spark):
     vectors = np.random.default_rng(2).standard_normal((900, 16))
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(vectors)]
