@@ -147,6 +147,25 @@ def test_shared_passages_behind_frequent_phrases(spark):
     assert {(r["doc_id"], r["first_id"]) for r in rows} == {(14, 13), (15, 13)}
 
 
+def hashed_words(text: str) -> np.ndarray:
+    return np.array([xxhash.xxh32_intdigest(word) for word in text.split()], dtype=np.uint32)
+
+
+def test_every_passage_of_a_pair_is_found():
+    one, two = prose(90, 70), prose(91, 80)
+    # A long run of one word, of which the other text holds only a few, comes before the passage.
+    rows = passages.shared_passages(
+        hashed_words("for " * 400 + prose(92, 30) + " " + one), hashed_words("for " * 8 + prose(93, 90) + " " + one), 50, 0.8
+    )
+    assert [row[:4] for row in rows] == [(430, 500, 98, 168)]
+    # Two edited passages are neighbours in one text and far apart in the other.
+    edited = [" ".join(words[:36] + ["edited"] + words[37:]) for words in (one.split(), two.split())]
+    rows = passages.shared_passages(
+        hashed_words(f"{one} {two}"), hashed_words(edited[0] + " " + prose(94, 300) + " " + edited[1]), 50, 0.8
+    )
+    assert sorted(row[:4] for row in rows) == [(0, 70, 0, 70), (70, 150, 370, 450)]
+
+
 def test_neighbours_recall(spark):
     vectors = np.random.default_rng(2).standard_normal((900, 16))
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(vectors)]
