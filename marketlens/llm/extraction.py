@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -50,32 +50,21 @@ CHROME_WORDS = frozenset(
 )
 MARKS = re.compile(r"""(?:\s|^)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN_MARK = re.compile(r"""(?:\s|^)hidden(?:\s|=|/|$)""", re.IGNORECASE)
-# Deeper elements are read as part of the one at this depth.
-MAX_DEPTH = 60
 SHARED = 0.5
 
 
 class Node:
     """An element: ``kids`` holds its elements and pieces of text in page order."""
 
-    __slots__ = ("tag", "chrome", "kids", "up", "depth")
+    __slots__ = ("tag", "chrome", "kids", "up")
 
     def __init__(self, tag: str, chrome: bool = False, up: Node | None = None):
         self.tag, self.chrome, self.up = tag, chrome, up
         self.kids: list[Node | str] = []
-        self.depth = up.depth + 1 if up else 0
 
     def elements(self) -> list[Node]:
         return [kid for kid in self.kids if isinstance(kid, Node)]
 
-    def inside(self, tags: frozenset) -> bool:
-        node: Node | None = self
-        while node:
-            if node.tag in tags:
-                return True
-            node = node.up
-        return False
-
 
 @lru_cache(maxsize=4096)
 def _marked(attributes: str) -> tuple[bool, bool]:
@@ -87,7 +76,18 @@ def _marked(attributes: str) -> tuple[bool, bool]:
 def parse(page: str) -> Node:
     """The tree of a page's block elements.  Missing end tags are supplied and stray ones ignored."""
     root = node = Node("html")
+    # How many elements of each tag are open.
+    inside = Counter(("html",))
     at = 0
+
+    def leave(last: Node) -> Node:
+        """Close the open elements up to ``last`` and return the one around it."""
+        inner = node
+        while inner is not last.up and inner is not root:
+            inside[inner.tag] -= 1
+            inner = inner.up
+        return inner
+
     for token in TOKEN.finditer(page):
         if token.start() > at:
             node.kids.append(page[at : token.start()])
@@ -98,26 +98,28 @@ def parse(page: str) -> Node:
         if tag not in BLOCKS:
             continue
         if token[2]:
-            if node.inside(frozenset((tag,))):
-                while node.tag != tag:
-                    node = node.up
-                node = node.up or root
+            if inside[tag]:
+                last = node
+                while last.tag != tag:
+                    last = last.up
+                node = leave(last)
             continue
         if tag in ("html", "body") and node is root:
             continue
         closes, stops = CLOSES.get(tag, ({"p"}, BLOCKS - {"p"}))
-        up: Node | None = node
+        up: Node | None = node if any(inside[t] for t in closes) else None
         while up and up.tag not in closes and up.tag not in stops:
             up = up.up
         if up and up.tag in closes:
-            node = up.up or root
+            node = leave(up)
         attributes = token[4]
         chrome, header = _marked(attributes) if attributes.strip() else (False, False)
-        header = (header or tag == "header") and not node.inside(frozenset(("article", "main")))
-        if node.depth < MAX_DEPTH:
-            child = Node(tag, chrome or header or tag in CHROME_TAGS, node)
-            node.kids.append(child)
-            node = child if tag not in VOID else node
+        header = (header or tag == "header") and not (inside["article"] or inside["main"])
+        child = Node(tag, chrome or header or tag in CHROME_TAGS, node)
+        node.kids.append(child)
+        if tag not in VOID:
+            node = child
+            inside[tag] += 1
     if at < len(page):
         # A tag cut off by the end of the page is no text.
         node.kids.append(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", page[at:]))
@@ -133,48 +135,56 @@ def blocks(node: Node) -> list[tuple[Node, str]]:
         if text:
             found.append((owner, text))
 
-    def walk(owner: Node) -> None:
-        pieces: list[str] = []
-        for kid in owner.kids:
+    todo: list[tuple[Node, Iterator[Node | str], list[str]]] = [(node, iter(node.kids), [])]
+    while todo:
+        owner, kids, pieces = todo[-1]
+        for kid in kids:
             if isinstance(kid, str):
                 pieces.append(kid)
                 continue
             close(owner, pieces)
-            pieces = []
+            pieces.clear()
             if not kid.chrome:
-                walk(kid)
-        close(owner, pieces)
-
-    walk(node)
+                todo.append((kid, iter(kid.kids), []))
+                break
+        else:
+            close(owner, pieces)
+            todo.pop()
     return found
 
 
 def align(one: Node, other: Node) -> dict[Node, Node]:
     """Pairs of nodes of two trees in the largest match that keeps tags, levels and order (simple tree matching)."""
-    known: dict[tuple[Node, Node], tuple[int, list[list[int]] | None]] = {}
 
-    def match(a: Node, b: Node) -> int:
-        if a.tag != b.tag or a.chrome != b.chrome:
-            return 0
+    def alike(a: Node, b: Node) -> bool:
+        return a.tag == b.tag and a.chrome == b.chrome
+
+    # All pairs that can match, from the roots down; their scores are then worked out from the leaves up.
+    order = [(one, other)] if alike(one, other) else []
+    for a, b in order:
+        right = b.elements()
+        order += [(x, y) for x in a.elements() for y in right if alike(x, y)]
+    score: dict[tuple[Node, Node], int] = {}
+    tables: dict[tuple[Node, Node], list[list[int]]] = {}
+    for a, b in reversed(order):
         left, right = a.elements(), b.elements()
-        if not left or not right:
-            return 1
-        if (a, b) not in known:
+        score[a, b] = 1
+        if left and right:
             table = [[0] * (len(right) + 1)]
             for x in left:
                 above, row = table[-1], [0]
                 for j, y in enumerate(right):
-                    row.append(max(above[j + 1], row[j], above[j] + match(x, y)))
+                    row.append(max(above[j + 1], row[j], above[j] + score.get((x, y), 0)))
                 table.append(row)
-            known[a, b] = (1 + table[-1][-1], table)
-        return known[a, b][0]
+            tables[a, b] = table
+            score[a, b] += table[-1][-1]
 
     pairs: dict[Node, Node] = {}
-    todo = [(one, other)] if match(one, other) else []
+    todo = order[:1]
     while todo:
         a, b = todo.pop()
         pairs[a] = b
-        table = known.get((a, b), (0, None))[1]
+        table = tables.get((a, b))
         if not table:
             continue
         left, right = a.elements(), b.elements()

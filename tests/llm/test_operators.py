@@ -198,6 +198,14 @@ def test_main_text(spark, tag):
     assert got[6] == got[8] == "" and got[7] == "no tags <here"
 
 
+def test_deeply_nested_page():
+    deep = "<div>" * 3000 + "<p>Deep one<p>Deep two<nav>Menu</nav>" + "</div>" * 3000
+    page = f"<div><article><p>Start</p>{deep}<p>End</p></article></div><p>Other</p>"
+    sample = extraction.Sample(page)
+    assert [text for _, text in extraction.blocks(sample.root)] == ["Start", "Deep one", "Deep two", "End", "Other"]
+    assert len(extraction.align(extraction.parse(page), sample.root)) == len(sample.nodes)
+
+
 def test_archive_round_trip(spark):
     long = "<p>\r\n\r\n" + "é" * 900
     pages = [(1, "http://b.org/x", long), (2, "http://a.org/", long), (3, None, None), (4, "http://b.org/x", "short"),
