@@ -2,9 +2,9 @@
 
 Pages of one host come from one template.  Their trees are aligned with that
 of a sample page by simple tree matching.  Nodes whose text is the same on
-most pages are template, and those whose text varies are slots.  The element
-that holds most of the varying text is the host's content slot, and each
-page's text is read from there.
+most pages are template, and those whose text varies are slots.  Each page's
+text is read from its articles, or on hosts whose text is mostly elsewhere,
+from the smallest element that holds all slots.
 """
 
 from __future__ import annotations
@@ -50,7 +50,10 @@ CHROME_WORDS = frozenset(
 )
 MARKS = re.compile(r"""(?:\s|^)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN_MARK = re.compile(r"""(?:\s|^)hidden(?:\s|=|/|$)""", re.IGNORECASE)
+ARTICLES = ("article", "main")
 SHARED = 0.5
+# Stands for all articles of a page where nodes of the sample are numbered.
+IN_ARTICLES = -2
 
 
 class Node:
@@ -153,6 +156,18 @@ def blocks(node: Node) -> list[tuple[Node, str]]:
     return found
 
 
+def articles(root: Node) -> list[Node]:
+    """The outermost articles outside page chrome, in page order."""
+    found, todo = [], [root]
+    while todo:
+        node = todo.pop()
+        if node.tag in ARTICLES:
+            found.append(node)
+        else:
+            todo += [kid for kid in reversed(node.elements()) if not kid.chrome]
+    return found
+
+
 def align(one: Node, other: Node) -> dict[Node, Node]:
     """Pairs of nodes of two trees in the largest match that keeps tags, levels and order (simple tree matching)."""
 
@@ -223,7 +238,7 @@ def _sample(page: str) -> Sample:
 
 
 def votes(page: str, sample: Sample) -> dict[int, tuple[int, int]]:
-    """For each node of the sample that a page's text aligns with: (same text, characters)."""
+    """For each node of the sample that a page's text aligns with, and for all articles: (same text, characters)."""
     root = parse(page)
     pairs = align(root, sample.root)
     texts: dict[Node, str] = defaultdict(str)
@@ -238,26 +253,30 @@ def votes(page: str, sample: Sample) -> dict[int, tuple[int, int]]:
             number = sample.number[pairs[up]]
             same, size = found.get(number, (1, 0))
             found[number] = (int(same and up is node and sample.text[number] == text), size + len(text))
+    found[IN_ARTICLES] = (0, sum(len(text) + 1 for article in articles(root) for _, text in blocks(article)))
     return found
 
 
 def wrapper(sample: Sample, pages: int, stats: dict[int, tuple[int, int]]) -> tuple[int, frozenset[int]]:
     """The content slot and the template nodes of a host, from each node's (pages with the same text, characters).
 
-    The slot is the smallest container that holds more than half of the
-    varying text.  With one page seen, all text counts as varying.
+    The slot is ``IN_ARTICLES`` if articles hold more than half as much text
+    as varies, and else the smallest container that holds all varying text.
+    With one page seen, all text counts as varying.
     """
     template = frozenset(k for k, (same, _) in stats.items() if pages > 2 and same > SHARED * pages)
     mass: dict[Node, int] = defaultdict(int)
     for number, (_, size) in stats.items():
-        node: Node | None = sample.nodes[number]
+        node: Node | None = sample.nodes[number] if number != IN_ARTICLES else None
         while node and number not in template:
             mass[node] += size
             node = node.up
     slot = sample.root
+    if 2 * stats.get(IN_ARTICLES, (0, 0))[1] > mass[slot]:
+        return IN_ARTICLES, template
     while True:
-        inner = [n for n in slot.elements() if n.tag in CONTAINERS and 2 * mass[n] > mass[sample.root]]
-        if not inner or slot.tag in ("article", "main"):
+        inner = [n for n in slot.elements() if n.tag in CONTAINERS and mass[n] == mass[sample.root] > 0]
+        if not inner:
             return sample.number[slot], template
         slot = inner[0]
 
@@ -265,28 +284,21 @@ def wrapper(sample: Sample, pages: int, stats: dict[int, tuple[int, int]]) -> tu
 def main_text(page: str, sample: Sample, slot: int, template: frozenset[int]) -> str:
     """The text of a page's content slot, block by block.
 
-    An article is taken whole.  In a slot of any other kind, blocks that the
-    template repeats are left out.  A page that the sample does not match
-    is read from its own article, or else whole.
+    Articles are taken whole, all of a page in order.  In a slot of any other
+    kind, blocks that the template repeats are left out.  A page that the
+    sample does not match is read from its own articles, or else whole.
     """
     root = parse(page)
     pairs = align(root, sample.root)
-    wanted = sample.nodes[slot]
+    wanted = sample.nodes[slot] if slot != IN_ARTICLES else None
     own = next((node for node, match in pairs.items() if match is wanted), None)
-    if own is None or own.tag not in ("article", "main"):
-        todo = [own or root]
-        while todo:
-            node = todo.pop(0)
-            if node.tag in ("article", "main") and not node.chrome:
-                own = node
-                break
-            todo += [kid for kid in node.elements() if not kid.chrome]
-    own = own or root
-    whole = own.tag in ("article", "main")
+    whole = articles(root) if own is None else []
+    if whole:
+        return "\n\n".join(text for article in whole for _, text in blocks(article))
     kept = []
-    for node, text in blocks(own):
+    for node, text in blocks(own or root):
         number = sample.number[pairs[node]] if node in pairs else None
-        if whole or number not in template or sample.text[number].strip("\n") != text:
+        if number not in template or sample.text[number].strip("\n") != text:
             kept.append(text)
     return "\n\n".join(kept)
 

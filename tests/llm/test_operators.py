@@ -206,6 +206,17 @@ def test_deeply_nested_page():
     assert len(extraction.align(extraction.parse(page), sample.root)) == len(sample.nodes)
 
 
+@pytest.mark.parametrize("form", [
+    "<div><h1>Title {k}</h1><div><p>Lead {k}</p></div><div><p>{body}</p></div></div>",
+    "<article><h1>Title {k}</h1><p>Lead {k}</p></article><div><article><p>{body}</p></article></div>",
+])
+def test_whole_text_beside_its_largest_part(spark, form):
+    body = [prose(k, 80) for k in range(6)]
+    pages = [(k, f"https://example.org/{k}", f"<nav>Menu</nav><div>{form.format(k=k, body=body[k])}</div><div>Same</div>") for k in range(6)]
+    got = extraction.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {k: f"Title {k}\n\nLead {k}\n\n{body[k]}" for k in range(6)}
+
+
 def test_archive_round_trip(spark):
     long = "<p>\r\n\r\n" + "é" * 900
     pages = [(1, "http://b.org/x", long), (2, "http://a.org/", long), (3, None, None), (4, "http://b.org/x", "short"),
