@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.words import Words, mix, slices
+from marketlens.llm.words import Words, mix, shingle_hashes, slices
 
 HASH_BITS = 18
 # Words are hashed whole and by their first bytes, which stand for a word's stem.
 STEM_BYTES = (None, 6, 4)
-# How words look: the share of a text's words with each sign, and the share from which a labeller calls the text junk.
-SIGNS = {"symbol_end": 0.05, "capitals": 0.1, "repeated_neighbour": 0.1, "seen_before": 0.55}
+# How words look: the share of a text's words, or phrases, with each sign, and that from which a labeller calls it junk.
+SIGNS = {"symbol_end": 0.05, "capitals": 0.1, "repeated_neighbour": 0.1, "repeated_phrase": 0.3}
+# Long texts repeat many words by chance, but few phrases of this many words.
+PHRASE = 5
 FAULTS = ("junk", "toxic")
 
 _BYTES = np.arange(256)
@@ -43,14 +45,16 @@ def signs(words: Words, hashes: np.ndarray) -> np.ndarray:
     lower = _count(_LOWER[words.data], words.start, words.end)
     again = np.zeros(len(words), dtype=bool)
     again[1:] = (hashes[1:] == hashes[:-1]) & (words.text[1:] == words.text[:-1])
-    order = np.lexsort((hashes, words.text))
-    seen = np.zeros(len(words), dtype=bool)
-    seen[order[1:]] = (np.diff(hashes[order].view(np.int64)) == 0) & (np.diff(words.text[order]) == 0)
-    # Short texts repeat few words by chance, long ones many: only texts of ordinary length can be told by this sign.
+    phrases = shingle_hashes(hashes, PHRASE)
+    inside = words.text[: len(phrases)] == words.text[len(words) - len(phrases) :]
+    phrases, text = phrases[inside], words.text[: len(phrases)][inside]
+    order = np.lexsort((phrases, text))
+    seen = np.zeros(len(phrases), dtype=bool)
+    seen[order[1:]] = (phrases[order][1:] == phrases[order][:-1]) & (np.diff(text[order]) == 0)
     size = np.diff(words.first)
-    seen &= (size >= 20)[words.text] & (size <= 2000)[words.text]
-    marks = (_SYMBOL[words.data[words.end - 1]], (upper >= 2) & (lower == 0), again, seen)
-    return np.stack([np.bincount(words.text, mark, texts) for mark in marks], axis=1) / np.maximum(1, size)[:, None]
+    marks = (_SYMBOL[words.data[words.end - 1]], (upper >= 2) & (lower == 0), again)
+    shares = [np.bincount(words.text, mark, texts) / np.maximum(1, size) for mark in marks]
+    return np.stack([*shares, np.bincount(text, seen, texts) / np.maximum(1, size - PHRASE + 1)], axis=1)
 
 
 def hashed(words: Words) -> list[np.ndarray]:

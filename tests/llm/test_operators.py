@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -13,6 +14,7 @@ from marketlens.llm import (
     archive, credentials, decontamination, extraction, neighbours, packing, passages, quality, sharding, simhash,
 )
 from marketlens.llm.components import connected_components
+from marketlens.llm.words import Words
 
 WORDS = [f"{a}{b}{c}" for a in "bdklmnrst" for b in "aeiou" for c in ("n", "r", "lo", "ti", "sa")]
 
@@ -247,6 +249,13 @@ def test_quality_on_held_out_labels(spark):
     assert sum(clean) >= 0.98 * len(clean) and sum(bad) <= 0.08 * len(bad)
 
 
+def test_repetition_shows_at_any_length():
+    texts = [" ".join([prose(5, 50)] * n) for n in (3, 38, 42, 400)] + [prose(6, 5000), "two words", ""]
+    words = Words(pa.array(texts))
+    share = quality.signs(words, words.hashes())[:, list(quality.SIGNS).index("repeated_phrase")]
+    assert min(share[:4]) > 0.6 and max(share[4:]) < 0.01
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
