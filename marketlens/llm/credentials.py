@@ -29,7 +29,8 @@ RULES = {
 }
 LEARNED = "format"
 KINDS = [*RULES, LEARNED]
-CANDIDATE = r"[A-Za-z0-9+/_.=-]{16,}"
+# Tokens as long as the shortest credentials that the formats are learned from.
+CANDIDATE = rf"[A-Za-z0-9+/_.=-]{{{min(least for _, _, least in RULES.values())},}}"
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 # A pattern whose least length is part of it finds the same matches as one that is filtered afterwards, and skips faster.

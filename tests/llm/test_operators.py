@@ -120,6 +120,16 @@ def test_format_model_accepts_held_out_keys():
     assert not any(map(fits, ["internationalisation", "https://www.example.com/", "ABCDEFGHIJKLMNOPQRST"]))
 
 
+def test_short_secrets_of_a_learned_format(spark):
+    # Made-up passwords of twelve characters; the last one has no keyword that a rule knows.
+    pick = random.Random(3)
+    keys = ["".join(pick.choice(kind) for kind in ["GHKLMN", "ghklmn", "0123456789"] * 4) for _ in range(201)]
+    texts = [f"password: {key}" for key in keys[:200]] + [f"documentation of international pwd: {keys[200]} here"]
+    found = credentials.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    spans = found.where("doc_id = 200").first()["spans"]
+    assert [texts[200][s["start"] : s["end"]] for s in spans] == [keys[200]]
+
+
 def test_contamination_of_reordered_items(spark):
     item = prose(50, 40).split()
     docs = [prose(51, 90) + " " + " ".join(item) + " " + prose(52, 30), " ".join(item[20:] + ["gap"] + item[:20]), prose(53, 200),
