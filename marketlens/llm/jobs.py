@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import archive, credentials, decontamination, extraction, neighbours, packing, passages, quality, sharding, simhash
+from marketlens.llm import (
+    archive, credentials, decontamination, extraction, lexical, neighbours, packing, passages, quality, sharding, simhash,
+)
 from marketlens.session import ship_python_package
 from marketlens.sources.tables import table_path
 
@@ -82,3 +84,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that documents share."""
     return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def best_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return lexical.ranked_documents(*(_table(spark, data_dir, name) for name in ("documents", "benchmark")))
