@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    archive, credentials, decontamination, extraction, lexical, neighbours, packing, passages, quality, sharding, simhash,
+    archive, credentials, decontamination, extraction, lexical, neighbours, overlap, packing, passages, quality, sharding,
+    simhash,
 )
 from marketlens.session import ship_python_package
 from marketlens.sources.tables import table_path
@@ -89,3 +90,8 @@ def shared_document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best by its terms."""
     return lexical.ranked_documents(*(_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles and group of documents with nearly the same shingles."""
+    return overlap.linked_documents(_table(spark, data_dir, "documents"))
