@@ -4,10 +4,11 @@ A document is the set of its word shingles, and two documents link if their
 sets share at least a given part of their union (Jaccard similarity).
 
 1. Equal sets are merged first, so exact copies cost nothing further.
-2. Linked sets always share one of their rarest shingles.  The documents that
-   share one form a family, named after its smallest document; unrelated
-   documents rarely meet, as shingles that are frequent in the corpus count as
-   the least rare.
+2. Every set is cut into more segments, by hash, than linked sets of its size
+   can have different shingles, so these always have equal segments.  The
+   documents with an equal segment form a family, named after its smallest
+   document.  A segment holds several shingles, so documents that just share a
+   common line or passage rarely meet.
 3. Within families, signature trees find the links.  A leaf is a document with
    a bitmap of its shingles; an inner node holds the OR of its bitmaps and the
    range of its sizes.  Pairs of nodes are descended together and dropped as
@@ -29,14 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.words import Words, shingle_hashes, slices
+from marketlens.llm.words import Words, mix, shingle_hashes, slices
 from marketlens.sources.stored import materialize
 
-# Shingles are counted over runs of about this many bytes; those in 1 of 500 documents of a run are frequent.
-COUNT_BYTES = 16 << 20
-FREQUENT_ONE_IN = 500
-# The most frequent shingles that are kept apart; more only cost time, never links.
-FREQUENT_SHINGLES = 1 << 16
+# Each cut serves sizes from some number up to 3/2 of it.
+CUT_RANGE = (3, 2)
+# A segment with this many shingles is unlikely to equal that of an unrelated document.
+STRONG_SHINGLES = 3
 # Shingles that one part of a family holds, and bytes of text after which a new tree is begun.
 PART_SHINGLES = 1 << 20
 TREE_BYTES = 1 << 20
@@ -59,61 +59,60 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield shingle_hashes(hashes[low:high], high - low) if high > low else hashes[:0]
 
 
-def frequent_shingles(documents: DataFrame, size: int) -> np.ndarray:
-    """The shingles that most documents hold, ascending by their number of documents."""
+def _segments(size: int, percent: int) -> Iterator[tuple[int, int, int]]:
+    """The cuts that a set of ``size`` shingles needs: an id, the number of segments, and how many may be spared.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text", COUNT_BYTES):
-                found, times = np.unique(np.concatenate(list(shingle_sets(part.column("text"), size))), return_counts=True)
-                often = times >= max(4, len(part) // FREQUENT_ONE_IN)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "documents"]
-                )
-
-    counts = documents.select("text").mapInArrow(count, "shingle bigint, documents bigint").groupBy("shingle").agg(F.sum("documents").alias("n"))
-    most = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).collect()
-    return np.array([row["shingle"] for row in reversed(most)], dtype=np.int64).view(np.uint64)
+    A cut serves all pairs whose smaller set has a size within its range.
+    Linked sets differ in fewer shingles than a cut has segments, so more
+    segments than may be spared are equal in both.
+    """
+    low = 1
+    while low <= size:
+        high = max(low + 1, low * CUT_RANGE[0] // CUT_RANGE[1])
+        if 100 * (high - 1) >= percent * size:
+            differing = (high - 1) * (100 - percent) // percent
+            spared = 2 + differing // 8
+            yield low, differing + 1 + spared, spared
+        low = high
 
 
-def rarest_shingles(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, a 128-bit identity of its set, and its rarest shingles.
+def shingle_segments(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Each document's number of shingles, a 128-bit identity of its set, and keys of parts of the set.
 
-    Sets that overlap by ``percent`` of their union share one of these, if
-    they differ at all.
+    Sets that differ but overlap by ``percent`` of their union have a key in common.
     """
-    frequent = frequent_shingles(documents, size)
-    by_value = np.argsort(frequent)
-    ascending = frequent[by_value]
+
+    def keys(found: np.ndarray) -> np.ndarray | None:
+        if 100 * len(found) < percent * (len(found) + 1):
+            return None  # too small to link with any set but its equals
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found), dtype=np.uint64)])
+        parts = []
+        for cut, segments, spared in _segments(len(found), percent):
+            edges = np.arange(1, segments, dtype=np.uint64) * np.uint64((1 << 64) // segments)
+            ends = np.concatenate([[0], np.searchsorted(found, edges), [len(found)]])
+            own = sums[ends[1:]] - sums[ends[:-1]]
+            key = mix(own + mix(np.arange(segments, dtype=np.uint64) + np.uint64(cut << 32)))
+            # Segments with few shingles are equal in many unrelated sets; they are left out as long as enough others stay.
+            strong = np.diff(ends) >= STRONG_SHINGLES
+            parts.append(key[strong] if segments - strong.sum() <= spared else key)
+        return np.concatenate(parts).view(np.int64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, sums, mixes, rarest = [], [], [], []
-                for found in shingle_sets(part.column("text"), size):
-                    n = len(found)
-                    sizes.append(n)
-                    sums.append(found.sum(dtype=np.uint64))
-                    mixes.append(np.bitwise_xor.reduce(found) if n else np.uint64(0))
-                    if 100 * n < percent * (n + 1):  # too small to link with any set but its equals
-                        rarest.append(None)
-                        continue
-                    needed = n - -(-percent * n // 100) + 1
-                    at = np.minimum(np.searchsorted(ascending, found), max(0, len(ascending) - 1))
-                    common = ascending[at] == found if len(ascending) else np.zeros(n, bool)
-                    last = found[common][np.argsort(by_value[at[common]])]
-                    rarest.append(np.concatenate([found[~common], last])[:needed].view(np.int64))
+                sets = list(shingle_sets(part.column("text"), size))
+                sums = np.array([x.sum(dtype=np.uint64) for x in sets], dtype=np.uint64)
+                mixes = np.array([np.bitwise_xor.reduce(x) for x in sets], dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("doc_id"), pa.array(sizes, pa.int64()),
-                        pa.array(np.array(sums, dtype=np.uint64).view(np.int64)),
-                        pa.array(np.array(mixes, dtype=np.uint64).view(np.int64)), pa.array(rarest, pa.list_(pa.int64())),
+                        part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(sums.view(np.int64)),
+                        pa.array(mixes.view(np.int64)), pa.array([keys(x) for x in sets], pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_1", "set_2", "rarest"],
+                    ["doc_id", "n_shingles", "set_1", "set_2", "segments"],
                 )
 
     ids = F.col("doc_id").cast("bigint").alias("doc_id")
-    columns = "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, rarest array<bigint>"
+    columns = "doc_id bigint, n_shingles bigint, set_1 bigint, set_2 bigint, segments array<bigint>"
     return documents.select(ids, "text").mapInArrow(describe, columns)
 
 
@@ -255,14 +254,14 @@ def _family_links(units: DataFrame, documents: DataFrame, size: int, percent: in
 
 
 def _families(first: DataFrame) -> DataFrame:
-    """(family, doc_id, n_shingles): the documents that share a rare shingle with the family's smallest document."""
-    held = first.select("doc_id", "n_shingles", F.explode("rarest").alias("shingle"))
-    shared = held.groupBy("shingle").agg(
+    """(family, doc_id, n_shingles): the documents that share a segment with the family's smallest document."""
+    held = first.select("doc_id", "n_shingles", F.explode("segments").alias("segment"))
+    shared = held.groupBy("segment").agg(
         F.min("doc_id").alias("family"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who")
     )
-    # Most shingles of a family belong to the same documents; one of them is enough.
-    shared = shared.where("n > 1").groupBy("family", "n", "who").agg(F.min("shingle").alias("shingle"))
-    return held.join(shared.select("shingle", "family"), "shingle").select("family", "doc_id", "n_shingles").distinct()
+    # Many segments belong to the same documents; one of them is enough.
+    shared = shared.where("n > 1").groupBy("family", "n", "who").agg(F.min("segment").alias("segment"))
+    return held.join(shared.select("segment", "family"), "segment").select("family", "doc_id", "n_shingles").distinct()
 
 
 def linked_documents(documents: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -274,10 +273,10 @@ def linked_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
     stays alone.  Rows that share a doc_id are one document to the links.
     Other columns are not carried, and an empty table gives no rows.
     """
-    described = materialize(rarest_shingles(documents, size, percent), "shingles")
+    described = materialize(shingle_segments(documents, size, percent), "segments")
     identity = ["n_shingles", "set_1", "set_2"]
     equal = materialize(described.where("n_shingles > 0").groupBy(*identity).agg(F.min("doc_id").alias("first_id")), "equal")
-    first = described.where("rarest is not null").join(
+    first = described.where("segments is not null").join(
         equal.withColumnRenamed("first_id", "doc_id"), [*identity, "doc_id"], "left_semi"
     )
     families = materialize(_families(first.distinct()), "families")
