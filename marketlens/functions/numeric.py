@@ -9,6 +9,8 @@ inside whole-stage code generation (no Python UDFs).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,12 +24,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _read_once(value: Column, above: float = -math.inf) -> Column:
+    """``value`` if it lies between ``above`` and infinity, else NULL.
+
+    Text such as 1e999 has the form of a number but reads as infinity.  With
+    a plain condition, Spark would parse the text for the test and again for
+    the result; a filtered array of one element holds the parsed number.
+    """
+    return F.get(F.filter(F.array(value), lambda v: (v > above) & (v < math.inf)), F.lit(0))
+
+
 def parse_decimal(c: Column | str) -> Column:
     """Text read as a finite decimal number, else NULL."""
     t = F.trim(_col(c))
-    value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    # Text such as 1e999 has the form of a number but reads as infinity.
-    return F.when(F.abs(value) < float("inf"), value)
+    return _read_once(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")))
 
 
 def parse_decimal_or_zero(c: Column | str) -> Column:
@@ -37,8 +47,8 @@ def parse_decimal_or_zero(c: Column | str) -> Column:
 
 def parse_positive_decimal(c: Column | str) -> Column:
     """A finite decimal strictly above zero, else NULL."""
-    v = parse_decimal(c)
-    return F.when(v > 0, v)
+    t = F.trim(_col(c))
+    return _read_once(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")), above=0.0)
 
 
 def parse_whole_number(c: Column | str) -> Column:

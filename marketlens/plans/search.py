@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import search as Q
+from marketlens.operators import text_search as T
 from marketlens.sources.tables import read_table
 
 ABSENT_IDS = ["L-999", ""]
@@ -16,6 +17,11 @@ def search_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.search_logs(read_table(spark, data_dir, "trader_logs"), read_table(spark, data_dir, "log_queries"))
 
 
+def search_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-k trader logs for every search request by the words of its text."""
+    return T.search_log_text(read_table(spark, data_dir, "trader_logs"), read_table(spark, data_dir, "log_queries"))
+
+
 def search_logs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate top-k trader logs through an inverted-file index."""
     return Q.search_logs_approx(read_table(spark, data_dir, "trader_logs"), read_table(spark, data_dir, "log_queries"))
