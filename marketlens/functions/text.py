@@ -15,6 +15,17 @@ def if_json_string(value: Column, body: str, name: str) -> Column:
     return F.when(kind.isNull() | (kind == "STRING"), value)
 
 
+def json_strings(body: str, names: list[str]) -> Column:
+    """The top-level fields ``names`` of a JSON object as one struct; a field that holds anything but a string is NULL."""
+    read = F.from_json(body, ", ".join(f"{name} variant" for name in names))
+
+    def text(name: str) -> Column:
+        value = read[name]
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).alias(name)
+
+    return F.struct(*[text(name) for name in names])
+
+
 def format_two_decimals(c: Column) -> Column:
     """Round half away from zero to two places and print exactly two decimals.
 

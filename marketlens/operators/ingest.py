@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from marketlens.functions import decimal_text_or_zero, parse_decimal, parse_decimal_or_zero, parse_whole_number
-from marketlens.functions.text import seeded_bucket
+from marketlens.functions.text import json_strings, seeded_bucket
+from marketlens.operators import KEY
 from marketlens.operators.sequence import sequence_within_group
 from marketlens.schemas import CANDLE_FIELDS, COLLECT_ENVELOPE, ORDER_FEATURES
 
@@ -48,20 +50,25 @@ def decode(first: DataFrame) -> DataFrame:
 
     ``parsed`` is true for a JSON object; other bodies (empty, truncated,
     arrays, scalars) keep NULL fields.  ``n_keys`` counts top-level keys.
+    Keys and types count only as strings: a number is not a name.
     """
+    lists = [f for f in COLLECT_ENVELOPE.fields if isinstance(f.dataType, ArrayType)]
+    texts = [f.name for f in COLLECT_ENVELOPE.fields if f not in lists]
     keys = F.json_object_keys("body")
-    env = F.from_json("body", COLLECT_ENVELOPE)
+    env = F.from_json("body", StructType(lists))
     return (
         first.withColumn("_keys", keys)
         .withColumn("parsed", F.col("_keys").isNotNull())
         .withColumn("_env", F.when(F.col("parsed"), env))
+        .withColumn("_texts", F.when(F.col("parsed"), json_strings("body", texts)))
         .select(
             "*",
             F.size("_keys").alias("n_keys"),
             F.array_contains(F.col("_keys"), "orders").alias("has_orders_key"),
-            *[F.col("_env." + f.name).alias(f.name) for f in COLLECT_ENVELOPE.fields],
+            *[F.col(f"_texts.{name}").alias(name) for name in texts],
+            *[F.col(f"_env.{f.name}").alias(f.name) for f in lists],
         )
-        .drop("_env", "_keys")
+        .drop("_env", "_texts", "_keys")
     )
 
 
@@ -295,7 +302,7 @@ def dedup_messages(first: DataFrame) -> DataFrame:
     explicit order, ``(received_at, message_id)``, within ``provider/product``;
     it is computed without sending a hot product's messages to one task.
     """
-    env = F.from_json("body", "provider string, product_id string")
+    env = json_strings("body", KEY)
     keyed = first.withColumn("_e", F.when(F.json_object_keys("body").isNotNull(), env)).withColumn(
         "group_key", F.concat(F.col("_e.provider"), F.lit("/"), F.col("_e.product_id"))
     )

@@ -129,15 +129,16 @@ def class1_score(model, rows: DataFrame) -> DataFrame:
     """Class-1 probability (or the plain prediction when there is none) as ``score``."""
     out = model.transform(rows)
     if "probability" in out.columns:
-        score = vector_to_array("probability")[1]
+        # A model that has only seen class 0 knows no second probability.
+        score = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     else:
         score = F.col("prediction").cast("double")
     drop = [c for c in ("rawPrediction", "probability", "prediction") if c in out.columns]
     return out.withColumn("score", score).drop(*drop)
 
 
-def score_each(fits: list[FitResult], samples: DataFrame) -> DataFrame | None:
-    """Score every product's rows with its own model, as one union.
+def score_each(fits: list[FitResult], samples: DataFrame) -> DataFrame:
+    """Score every product's rows with its own model, as one union; without models, there are no rows.
 
     Callers that derive several metrics checkpoint the result, so each model
     scores its rows once.
@@ -147,7 +148,7 @@ def score_each(fits: list[FitResult], samples: DataFrame) -> DataFrame | None:
         part = class1_score(f.model, product_rows(samples, f.provider, f.product_id))
         scored = part if scored is None else scored.unionByName(part)
     if scored is None:
-        return None
+        scored = samples.where(F.lit(False)).withColumn("score", F.lit(None).cast("double"))
     return scored.withColumn("prediction", X.classify(F.col("score")))
 
 

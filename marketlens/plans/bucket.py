@@ -184,12 +184,15 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample counts, class balance, feature count and objects per product."""
-    samples = B.binary_samples(B.read_libsvm(_lines(spark, data_dir)))
-    train = F.col("dataset") == "train"
-    return samples.groupBy(*KEY).agg(
+    samples = B.read_libsvm(_lines(spark, data_dir))
+    binary = F.col("label").isin(0.0, 1.0)
+    train = binary & (F.col("dataset") == "train")
+    # Every line tells which features the product has; only those with a class are samples.
+    profile = samples.groupBy(*KEY).agg(
         F.count_if(train).alias("training_samples"),
-        F.count_if(F.col("dataset") == "validation").alias("validation_samples"),
+        F.count_if(binary & (F.col("dataset") == "validation")).alias("validation_samples"),
         F.count_if(train & (F.col("label") == 1)).alias("train_positives"),
         F.max("max_index").cast("int").alias("feature_count"),
-        F.countDistinct("object_key").alias("objects"),
+        F.countDistinct(F.when(binary, F.col("object_key"))).alias("objects"),
     )
+    return profile.where("training_samples + validation_samples > 0")

@@ -196,13 +196,22 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_index(spark, stores)
 
 
+def _list_unscored(samples: DataFrame, fits: list[M.FitResult], stores: dict[str, str]) -> None:
+    """Store the products that have samples but no model, so that their absence from the scores is explained."""
+    with_model = samples.sparkSession.createDataFrame(
+        [(f.provider, f.product_id) for f in fits], "provider string, product_id string"
+    )
+    write_versioned(samples.select(*KEY).distinct().join(with_model, KEY, "left_anti"), stores["unscored"])
+
+
 def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sample with its product's latest model."""
     stores = model_stores(spark, data_dir)
     _ensure_models(spark, data_dir, stores)
     samples = stored_samples(labelled_samples(spark, data_dir))
-    scored = M.score_each(_latest_fits(spark, stores), samples)
-    return scored.select("object_key", "line_no", *KEY, "dataset", "label", "score", "prediction")
+    fits = _latest_fits(spark, stores)
+    _list_unscored(samples, fits, stores)
+    return M.score_each(fits, samples).select("object_key", "line_no", *KEY, "dataset", "label", "score", "prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,13 +231,7 @@ def predict_models_job(spark: SparkSession, data_dir: str, correlation_id: str |
     validation = stored_samples(labelled_samples(spark, data_dir).where(F.col("dataset") == "validation"))
     fits = _latest_fits(spark, stores)
     scored = M.score_each(fits, validation)
-    with_model = spark.createDataFrame([(f.provider, f.product_id) for f in fits], "provider string, product_id string")
-    write_versioned(validation.select(*KEY).distinct().join(with_model, KEY, "left_anti"), stores["unscored"])
-    if scored is None:
-        return spark.createDataFrame(
-            [], "provider string, product_id string, correlation_id string, accuracy double, auc double, "
-            "confusion_matrix struct<true_positive:bigint,true_negative:bigint,false_positive:bigint,false_negative:bigint>, sample_count bigint"
-        )
+    _list_unscored(validation, fits, stores)
     predictions = scored.select("object_key", "line_no", *KEY, "label", "score", "prediction")
     written = spark.read.parquet(write_versioned(predictions, stores["predictions"]))
     acc = X.accuracy(written, KEY)
