@@ -4,8 +4,9 @@ Samples are ``(provider, product_id, dataset, label, features)`` rows with
 the eight order features.  Each product gets its own model, fitted by a
 distributed MLlib job on that product's rows alone: samples are stored in
 one folder per product.  Several fits run concurrently from a small thread
-pool, as Spark schedules jobs from different threads side by side.  For very many products a pooled
-model with the product as a categorical feature is provided as well.
+pool, as Spark schedules jobs from different threads side by side.  This serves
+estimators of the caller's choice and single training tasks; the regular
+random forests of all products grow together (:mod:`marketlens.operators.forests`).
 """
 
 from __future__ import annotations
@@ -177,15 +178,6 @@ def confusion_struct() -> F.Column:
     )
 
 
-def importances(fit: FitResult) -> list[tuple]:
-    """``(provider, product_id, feature, feature_name, importance)`` rows of one model."""
-    vec = fit.model.featureImportances.toArray()
-    total = float(vec.sum())
-    values = [float(v) / total if total > 0 else 0.0 for v in vec]
-    values += [0.0] * (len(ORDER_FEATURES) - len(values))
-    return [(fit.provider, fit.product_id, i + 1, name, values[i]) for i, name in enumerate(ORDER_FEATURES)]
-
-
 def per_round_margins(model, rows: DataFrame) -> DataFrame:
     """Cumulative boosted margins after each round, as ``margins`` (array, round order)."""
     trees = model.trees

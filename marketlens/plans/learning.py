@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,7 +11,6 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,11 +23,12 @@ from pyspark.sql.types import (
 
 from marketlens.operators import KEY
 from marketlens.operators import bucket as B
+from marketlens.operators import forests as R
 from marketlens.operators import ingest as G
 from marketlens.operators import metrics as X
 from marketlens.operators import models as M
 from marketlens.operators import tasks as T
-from marketlens.session import storage_for
+from marketlens.session import ship_python_package, storage_for
 from marketlens.sources.stored import append_new, materialize, path_exists, read_appended, write_versioned
 from marketlens.sources.tables import read_table
 
@@ -46,6 +47,7 @@ def model_stores(spark: SparkSession, data_dir: str) -> dict[str, str]:
     base = storage_for(spark, data_dir, "models")
     return {
         "models": base + "/saved",
+        "forests": base + "/forests",
         "index": base + "/index",
         "reports": base + "/training_reports",
         "events": base + "/training_events",
@@ -56,10 +58,13 @@ def model_stores(spark: SparkSession, data_dir: str) -> dict[str, str]:
     }
 
 
+def _binary_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.binary_samples(B.read_libsvm(read_table(spark, data_dir, "bucket_lines"))).select(*B.LIBSVM_COLUMNS)
+
+
 def labelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary-labelled train and validation samples with feature vectors."""
-    lines = read_table(spark, data_dir, "bucket_lines")
-    return M.with_vectors(B.binary_samples(B.read_libsvm(lines)).select(*B.LIBSVM_COLUMNS))
+    return M.with_vectors(_binary_samples(spark, data_dir))
 
 
 def _train_products(samples: DataFrame) -> list[tuple[str, str]]:
@@ -79,10 +84,37 @@ def read_index(spark: SparkSession, stores: dict[str, str]) -> DataFrame:
     return read_appended(spark, stores["index"], INDEX_SCHEMA)
 
 
-def latest_models(spark: SparkSession, stores: dict[str, str]) -> DataFrame:
-    idx = read_index(spark, stores)
-    latest = idx.groupBy(*KEY).agg(F.max_by(F.struct("version", "model_path"), "version").alias("_m"))
-    return latest.select(*KEY, "_m.version", "_m.model_path")
+def save_forests(spark: SparkSession, forests: DataFrame, stores: dict[str, str]) -> DataFrame:
+    """Save the forests of one run, each product's as its next version, and return their rows of the index."""
+    run = uuid.uuid4().hex
+    forests.write.partitionBy(*KEY).parquet(f"{stores['forests']}/run={run}")
+    before = read_index(spark, stores).groupBy(*KEY).agg(F.max("version").alias("last"))
+    path = F.format_string(f"{stores['forests']}/run={run}/provider=%s/product_id=%s", *KEY)
+    rows = materialize(
+        forests.select(*KEY).distinct().join(before, KEY, "left").select(
+            *KEY, (F.coalesce("last", F.lit(0)) + 1).cast("int").alias("version"), path.alias("model_path"),
+            F.current_timestamp().alias("saved_at"),
+        ),
+        "index_rows",
+    )
+    rows.write.mode("append").parquet(stores["index"])
+    return rows
+
+
+def saved_forests(spark: SparkSession, stores: dict[str, str]) -> DataFrame:
+    """All saved forests with their ``version``."""
+    run = F.regexp_extract("model_path", "/run=([0-9a-f]+)/", 1)
+    index = read_index(spark, stores).select(*KEY, "version", run.alias("run"))
+    if not path_exists(spark, stores["forests"]):
+        return spark.createDataFrame([], R.FOREST_SCHEMA + ", version int")
+    saved = spark.read.schema(R.FOREST_SCHEMA + ", run string").parquet(stores["forests"])
+    return saved.join(index, [*KEY, "run"]).drop("run")
+
+
+def latest_forests(spark: SparkSession, stores: dict[str, str]) -> DataFrame:
+    """Each product's forest of the highest version."""
+    latest = read_index(spark, stores).groupBy(*KEY).agg(F.max("version").alias("version"))
+    return saved_forests(spark, stores).join(latest, [*KEY, "version"]).drop("version")
 
 
 def save_models(spark: SparkSession, fits: list[M.FitResult], stores: dict[str, str]) -> dict[tuple[str, str], tuple[int, str]]:
@@ -107,60 +139,43 @@ def save_models(spark: SparkSession, fits: list[M.FitResult], stores: dict[str,
     return saved
 
 
-def load_model(spark: SparkSession, stores: dict[str, str], provider: str, product_id: str, version: int | None = None):
-    """Load a product's model: the given version, or the latest; unknown ones raise."""
-    idx = read_index(spark, stores).where((F.col("provider") == provider) & (F.col("product_id") == product_id))
-    if version is not None:
-        idx = idx.where(F.col("version") == version)
-    row = idx.orderBy(F.col("version").desc()).limit(1).collect()
-    if not row:
+def load_forest(spark: SparkSession, stores: dict[str, str], provider: str, product_id: str, version: int | None = None) -> DataFrame:
+    """A product's forest: the given version, or the latest; unknown ones raise."""
+    own = read_index(spark, stores).where((F.col("provider") == provider) & (F.col("product_id") == product_id))
+    found = own.where(F.lit(True) if version is None else F.col("version") == version).agg(F.max("version")).first()[0]
+    if found is None:
         raise LookupError(f"No saved model for {provider}/{product_id} version {version}")
-    return DefaultParamsReader.loadParamsInstance(row[0]["model_path"], spark.sparkContext)
+    return saved_forests(spark, stores).where(
+        (F.col("provider") == provider) & (F.col("product_id") == product_id) & (F.col("version") == found)
+    ).drop("version")
 
 
 # ------------------------------------------------------------------ training
 
 
-def _forest(provider: str, product: str):
-    return M.estimator(M.RANDOM_FOREST, M.FOREST_REPORTED)
+def _scored(samples: DataFrame, forests: DataFrame) -> DataFrame:
+    return R.score_forests(samples, forests).withColumn("prediction", X.classify(F.col("score")))
 
 
 def train_models_job(spark: SparkSession, data_dir: str, correlation_id: str | None = None) -> DataFrame:
-    """Fit, evaluate, save and report one random forest per product."""
-    stores = model_stores(spark, data_dir)
-    samples = stored_samples(labelled_samples(spark, data_dir))
-    fits = M.fit_each(samples.where(F.col("dataset") == "train"), _train_products(samples), _forest)
-    saved = save_models(spark, fits, stores)
-    report = _training_report(spark, fits, samples, saved, correlation_id)
-    report = report.cache()
-    write_versioned(report, stores["reports"], "json", KEY)
-    job_id = uuid.uuid4().hex
-    events = report.select(
-        *KEY,
-        "correlation_id",
-        F.lit("completed").alias("status"),
-        F.lit("training_completion").alias("event_type"),
-        "model_path",
-        (F.col("training_time_seconds") * 1000).cast("bigint").alias("training_time_ms"),
-        F.col("val_accuracy").alias("accuracy"),
-        F.lit(job_id).alias("job_id"),
-    )
-    events.write.mode("append").parquet(stores["events"])
-    return report
-
+    """Fit, evaluate, save and report one random forest per product.
 
-def _training_report(spark, fits, samples, saved, correlation_id) -> DataFrame:
-    meta = spark.createDataFrame(
-        [(f.provider, f.product_id, float(f.seconds), saved[(f.provider, f.product_id)][1]) for f in fits],
-        "provider string, product_id string, training_time_seconds double, model_path string",
-    )
-    scored = materialize(M.score_each(fits, samples), "scored")
-    ev = M.evaluation(scored)
+    All forests grow in the same passes over the samples, so each product's
+    training time is that of the whole run.
+    """
+    ship_python_package(spark)
+    stores = model_stores(spark, data_dir)
+    samples = materialize(_binary_samples(spark, data_dir), "samples")
+    started = time.time()
+    forests = R.train_forests(samples.where(F.col("dataset") == "train"))
+    seconds = time.time() - started
+    saved = save_forests(spark, forests, stores)
+    evaluated = M.evaluation(materialize(_scored(samples, forests), "scored"))
     hyper = F.create_map(*[x for k, v in M.FOREST_REPORTED.items() for x in (F.lit(k), F.lit(v))])
-    return meta.join(ev, KEY, "left").select(
+    report = saved.join(evaluated, KEY, "left").select(
         *KEY,
         F.lit(correlation_id).cast("string").alias("correlation_id"),
-        "training_time_seconds",
+        F.lit(seconds).alias("training_time_seconds"),
         "train_accuracy",
         "val_accuracy",
         "train_auc",
@@ -173,6 +188,20 @@ def _training_report(spark, fits, samples, saved, correlation_id) -> DataFrame:
         F.coalesce(F.col("training_samples"), F.lit(0)).cast("bigint").alias("training_samples"),
         F.coalesce(F.col("validation_samples"), F.lit(0)).cast("bigint").alias("validation_samples"),
     )
+    report = materialize(report, "training_report")
+    write_versioned(report, stores["reports"], "json", KEY)
+    events = report.select(
+        *KEY,
+        "correlation_id",
+        F.lit("completed").alias("status"),
+        F.lit("training_completion").alias("event_type"),
+        "model_path",
+        (F.col("training_time_seconds") * 1000).cast("bigint").alias("training_time_ms"),
+        F.col("val_accuracy").alias("accuracy"),
+        F.lit(uuid.uuid4().hex).alias("job_id"),
+    )
+    events.write.mode("append").parquet(stores["events"])
+    return report
 
 
 def _ensure_models(spark: SparkSession, data_dir: str, stores: dict[str, str]) -> None:
@@ -180,15 +209,6 @@ def _ensure_models(spark: SparkSession, data_dir: str, stores: dict[str, str]) -
         train_models_job(spark, data_dir)
 
 
-def _latest_fits(spark: SparkSession, stores: dict[str, str]) -> list[M.FitResult]:
-    rows = latest_models(spark, stores).orderBy(*KEY).collect()
-    return [
-        M.FitResult(r["provider"], r["product_id"], DefaultParamsReader.loadParamsInstance(r["model_path"], spark.sparkContext), 0.0,
-                    {"version": r["version"], "model_path": r["model_path"]})
-        for r in rows
-    ]
-
-
 def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model index: one row per saved model version."""
     stores = model_stores(spark, data_dir)
@@ -196,42 +216,38 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_index(spark, stores)
 
 
-def _list_unscored(samples: DataFrame, fits: list[M.FitResult], stores: dict[str, str]) -> None:
+def _list_unscored(samples: DataFrame, forests: DataFrame, stores: dict[str, str]) -> None:
     """Store the products that have samples but no model, so that their absence from the scores is explained."""
-    with_model = samples.sparkSession.createDataFrame(
-        [(f.provider, f.product_id) for f in fits], "provider string, product_id string"
-    )
-    write_versioned(samples.select(*KEY).distinct().join(with_model, KEY, "left_anti"), stores["unscored"])
+    without = samples.select(*KEY).distinct().join(forests.select(*KEY).distinct(), KEY, "left_anti")
+    write_versioned(without, stores["unscored"])
 
 
 def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every sample with its product's latest model."""
+    ship_python_package(spark)
     stores = model_stores(spark, data_dir)
     _ensure_models(spark, data_dir, stores)
-    samples = stored_samples(labelled_samples(spark, data_dir))
-    fits = _latest_fits(spark, stores)
-    _list_unscored(samples, fits, stores)
-    return M.score_each(fits, samples).select("object_key", "line_no", *KEY, "dataset", "label", "score", "prediction")
+    samples, forests = materialize(_binary_samples(spark, data_dir), "samples"), latest_forests(spark, stores)
+    _list_unscored(samples, forests, stores)
+    return _scored(samples, forests).select("object_key", "line_no", *KEY, "dataset", "label", "score", "prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each order feature in every product's latest model."""
     stores = model_stores(spark, data_dir)
     _ensure_models(spark, data_dir, stores)
-    rows = [r for f in _latest_fits(spark, stores) for r in M.importances(f)]
-    return spark.createDataFrame(
-        rows, "provider string, product_id string, feature int, feature_name string, importance double"
-    )
+    return R.forest_importances(latest_forests(spark, stores))
 
 
 def predict_models_job(spark: SparkSession, data_dir: str, correlation_id: str | None = None) -> DataFrame:
     """Re-score validation samples with each product's latest model and report."""
+    ship_python_package(spark)
     stores = model_stores(spark, data_dir)
     _ensure_models(spark, data_dir, stores)
-    validation = stored_samples(labelled_samples(spark, data_dir).where(F.col("dataset") == "validation"))
-    fits = _latest_fits(spark, stores)
-    scored = M.score_each(fits, validation)
-    _list_unscored(validation, fits, stores)
+    validation = materialize(_binary_samples(spark, data_dir).where(F.col("dataset") == "validation"), "samples")
+    forests = latest_forests(spark, stores)
+    _list_unscored(validation, forests, stores)
+    scored = _scored(validation, forests)
     predictions = scored.select("object_key", "line_no", *KEY, "label", "score", "prediction")
     written = spark.read.parquet(write_versioned(predictions, stores["predictions"]))
     acc = X.accuracy(written, KEY)
@@ -252,9 +268,10 @@ def predict_models_job(spark: SparkSession, data_dir: str, correlation_id: str |
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest per product (100 trees, depth 6, seed 42) with validation AUC."""
-    samples = stored_samples(labelled_samples(spark, data_dir))
-    fits = M.fit_each(samples.where(F.col("dataset") == "train"), _train_products(samples), _forest)
-    ev = M.evaluation(materialize(M.score_each(fits, samples), "scored"))
+    ship_python_package(spark)
+    samples = materialize(_binary_samples(spark, data_dir), "samples")
+    forests = R.train_forests(samples.where(F.col("dataset") == "train"))
+    ev = M.evaluation(materialize(_scored(samples, forests), "scored"))
     return ev.where(F.col("training_samples").isNotNull()).select(
         *KEY,
         F.lit(100).alias("num_trees"),
