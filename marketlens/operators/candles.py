@@ -127,6 +127,29 @@ def candle_bars(ticks: DataFrame, bar_seconds: int = 3600) -> DataFrame:
     ).select(*bar_key, "open", "high", "low", "close", "volume", "trade_count")
 
 
+def roll_up(bars: DataFrame, bar_seconds: int = DAY_SECONDS, count: str = "candle_count") -> DataFrame:
+    """Coarser bars from finer ones, whether fetched, built from trades or rolled up before.
+
+    Everything that a bar tells can be merged, so rolling up in several steps
+    gives the same bars as in one.  ``count`` names the column that counts
+    what a bar holds; without one in ``bars``, each row counts once.  Highs,
+    lows and volumes skip unreadable values; an unreadable first open or last
+    close stays null.
+    """
+    held = F.col(count) if count in bars.columns else F.lit(1)
+    coarser = F.floor(F.col("start") / F.lit(bar_seconds)) * F.lit(bar_seconds)
+    rows = bars.select(*KEY, coarser.alias("bar"), "start", *CANDLE_VALUES, held.cast("bigint").alias(count))
+    merged = rows.groupBy(*KEY, F.col("bar")).agg(
+        F.min_by("open", "start").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "start").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum(count).alias(count),
+    )
+    return merged.select(*KEY, F.col("bar").alias("start"), *CANDLE_VALUES, count)
+
+
 def dedup_ticks(ticks: DataFrame) -> DataFrame:
     """One typed row per trade, first arrival kept, deliveries counted."""
     payload = F.struct("provider", "product_id", "trade_time", "price", "size", "side")
