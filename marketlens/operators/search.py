@@ -1,11 +1,10 @@
-"""Log search: exact and approximate top-k cosine similarity, and id lookup.
+"""Log search: exact top-k cosine similarity, and id lookup.
 
 Exact search never materialises (query, log) pairs: queries are broadcast
 in chunks of bounded size, each log partition scores its logs against the
 chunk with one matrix product and emits only its local top ``k`` per
-query, and a final window ranks the few survivors.  The approximate search
-builds an inverted-file index (k-means cells over normalised embeddings)
-and scores only the logs in the cells nearest to each query.
+query, and a final window ranks the few survivors.  Approximate search has an
+index of its own (:mod:`marketlens.operators.vector_index`).
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketlens.session import ship_python_package
 
@@ -103,7 +102,7 @@ def _rank(hits: DataFrame, ks: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("k")).select(*HIT_COLUMNS)
 
 
-def _first_ids(logs: DataFrame, no_vector: DataFrame) -> DataFrame:
+def first_ids(logs: DataFrame, no_vector: DataFrame) -> DataFrame:
     """Queries without a vector: the first ``k`` log ids in text order, score 1.0."""
     spark = logs.sparkSession
     max_k = no_vector.agg(F.max("k")).first()[0]
@@ -146,7 +145,7 @@ def search_logs(logs: DataFrame, queries: DataFrame, default_k: int = DEFAULT_TO
         )
         hits = local if hits is None else hits.unionByName(local)
     ranked = _rank(hits, with_vec.select("query_id", "k")) if hits is not None else None
-    no_vector = _first_ids(uniq, resolved.where(F.col("embedding").isNull()))
+    no_vector = first_ids(uniq, resolved.where(F.col("embedding").isNull()))
     return no_vector if ranked is None else ranked.unionByName(no_vector)
 
 
@@ -162,84 +161,3 @@ def get_logs(logs: DataFrame, ids: DataFrame) -> DataFrame:
         F.when(found, F.col("content")).alias("content"),
         F.when(~found, F.lit(NOT_FOUND)).alias("error"),
     )
-
-
-def _normalise(arr):
-    norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return F.transform(arr, lambda x: x.cast("double") / norm)
-
-
-def search_logs_approx(
-    logs: DataFrame,
-    queries: DataFrame,
-    default_k: int = DEFAULT_TOP_K,
-    cells: int | None = None,
-    probe_share: float = 0.2,
-    seed: int = 42,
-    max_cells: int = 4096,
-) -> DataFrame:
-    """Approximate top-k via an inverted-file index over k-means cells.
-
-    Logs are assigned to the nearest of ``cells`` centroids (default about
-    the square root of the log count, at most ``max_cells``); a query scores
-    only the logs in its nearest ``probe_share`` of the cells.  Scores are
-    exact cosines.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
-    ship_python_package(logs.sparkSession)
-    uniq = unique_logs(logs)
-    resolved = resolved_queries(queries, default_k)
-    with_vec = resolved.where(F.col("embedding").isNotNull())
-    dim_counts = with_vec.groupBy(F.size("embedding").alias("d")).count().collect()
-    ranked_parts = []
-    for row in dim_counts:
-        d = int(row["d"])
-        cand = uniq.where(F.size("embedding") == d).withColumn(
-            "_norm", F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-        ).where(F.col("_norm") > 0)
-        n = cand.count()
-        if n == 0:
-            continue
-        k_cells = cells or min(max_cells, max(1, int(round(math.sqrt(n)))))
-        vecs = cand.withColumn("features", array_to_vector(_normalise(F.col("embedding"))))
-        model = KMeans(
-            k=k_cells, seed=seed, maxIter=10, initMode="random", featuresCol="features", predictionCol="cell"
-        ).fit(vecs)
-        index = model.transform(vecs).select("log_id", "content", "embedding", "cell")
-        centers = np.vstack(model.clusterCenters())
-        probes = max(1, int(math.ceil(probe_share * len(centers))))
-        qv = with_vec.where(F.size("embedding") == d).withColumn("features", array_to_vector(_normalise(F.col("embedding"))))
-        bc = logs.sparkSession.sparkContext.broadcast(centers)
-        probe_schema = StructType([StructField("query_id", StringType()), StructField("cell", IntegerType())])
-
-        def nearest_cells(it: Iterator[pd.DataFrame], bc=bc, probes=probes) -> Iterator[pd.DataFrame]:
-            for b in it:
-                if b.empty:
-                    continue
-                q = np.vstack([np.asarray(v, dtype=np.float64) for v in b["fv"]])
-                sims = q @ bc.value.T
-                top = np.argsort(-sims, axis=1)[:, :probes]
-                yield pd.DataFrame(
-                    {"query_id": np.repeat(b["query_id"].to_numpy(), top.shape[1]), "cell": top.reshape(-1).astype("int32")}
-                )
-
-        probe = qv.select("query_id", vector_to_array("features").alias("fv")).mapInPandas(nearest_cells, probe_schema)
-        q_emb = with_vec.select("query_id", F.col("embedding").alias("q"), "k")
-        pairs = probe.join(index, "cell").join(q_emb, "query_id")
-        dot = F.aggregate(
-            F.zip_with("embedding", "q", lambda a, b: a.cast("double") * b.cast("double")), F.lit(0.0), lambda s, x: s + x
-        )
-        qn = F.sqrt(F.aggregate("q", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-        en = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
-        scored = pairs.where(qn > 0).select("query_id", "log_id", (dot / (qn * en)).alias("score"), "content", "k")
-        w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("log_id").asc())
-        ranked_parts.append(
-            scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("k")).select(*HIT_COLUMNS)
-        )
-    no_vector = _first_ids(uniq, resolved.where(F.col("embedding").isNull()))
-    out = no_vector
-    for part in ranked_parts:
-        out = part.unionByName(out)
-    return out

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import search as Q
 from marketlens.operators import text_search as T
+from marketlens.operators import vector_index as V
+from marketlens.session import ship_python_package, storage_for
 from marketlens.sources.tables import read_table
 
 ABSENT_IDS = ["L-999", ""]
@@ -23,8 +25,21 @@ def search_log_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_logs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate top-k trader logs through an inverted-file index."""
-    return Q.search_logs_approx(read_table(spark, data_dir, "trader_logs"), read_table(spark, data_dir, "log_queries"))
+    """Approximate top-k trader logs through a stored index, which takes in the logs that it lacks.
+
+    Vectors of different lengths have indexes of their own.
+    """
+    ship_python_package(spark)
+    logs, queries = read_table(spark, data_dir, "trader_logs"), Q.resolved_queries(read_table(spark, data_dir, "log_queries"))
+    found = Q.first_ids(Q.unique_logs(logs), queries.where(F.col("embedding").isNull()))
+    asked = queries.select("query_id", "k", V.unit(F.col("embedding")).alias("vector")).where(F.col("vector").isNotNull())
+    texts = logs.groupBy("log_id").agg(F.first("content").alias("content"))
+    for row in asked.select(F.size("vector").alias("length")).distinct().collect():
+        index = storage_for(spark, data_dir, "log_index", f"length-{row['length']}")
+        V.add_logs(logs.where(F.size("embedding") == row["length"]), index)
+        hits = V.search(asked.where(F.size("vector") == row["length"]), index)
+        found = found.unionByName(hits.join(texts, "log_id").select(*Q.HIT_COLUMNS))
+    return found
 
 
 def get_logs(spark: SparkSession, data_dir: str, ids: list[str] | None = None) -> DataFrame:
