@@ -125,10 +125,10 @@ def add_logs(logs: DataFrame, path: str) -> None:
     """
     spark = logs.sparkSession
     vectors = unique_logs(logs).select("log_id", unit(F.col("embedding")).alias("vector")).where(F.col("vector").isNotNull())
-    fresh = vectors.join(read_entries(spark, path).select("log_id"), "log_id", "left_anti").withColumn("cell", F.lit(ROOT))
-    placed = materialize(_go_down(fresh, read_cells(spark, path)), "placed_logs")
-    if not placed.isEmpty():
-        placed.write.mode("append").parquet(f"{path}/entries")
+    fresh = vectors.join(read_entries(spark, path).select("log_id"), "log_id", "left_anti")
+    fresh = materialize(fresh.withColumn("cell", F.lit(ROOT)), "new_logs")
+    if not fresh.isEmpty():
+        _go_down(fresh, read_cells(spark, path)).write.mode("append").parquet(f"{path}/entries")
     while _split_large_cells(spark, path):
         pass
 
@@ -140,7 +140,7 @@ def search(queries: DataFrame, path: str, share: float = 0.1) -> DataFrame:
     """
     spark = queries.sparkSession
     cells, entries = read_cells(spark, path), read_entries(spark, path)
-    sizes = materialize(entries.groupBy("cell").agg(F.count(F.lit(1)).alias("size")), "cell_sizes")
+    sizes = entries.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).persist()
     total = sizes.agg(F.sum("size")).first()[0] or 0
     depth = cells.agg(F.max("level")).first()[0] or 0
     # Size of each cell with all that lies below it, from the ends of the tree upwards.
@@ -148,7 +148,7 @@ def search(queries: DataFrame, path: str, share: float = 0.1) -> DataFrame:
     for level in range(depth, 0, -1):
         here = cells.where(F.col("level") == level).join(held, "cell")
         held = held.union(here.groupBy(F.col("parent").alias("cell")).agg(F.sum("size").alias("size")))
-    held = materialize(cells.join(held, "cell"), "held_cells")
+    held = cells.join(held, "cell").persist()
 
     enough = F.greatest(F.col("k"), F.ceil(F.lit(share * total)))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("near"), "cell")
