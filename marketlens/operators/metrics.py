@@ -88,23 +88,22 @@ def roc_auc(scored: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def roc_auc_approx(scored: DataFrame, keys: list[str], bins: int = APPROX_BINS) -> DataFrame:
-    """ROC AUC from at most ``bins`` score levels per group.
-
-    Groups with at most ``bins`` distinct scores keep them all (exact);
-    larger groups fold neighbouring scores into bins of about equally many
-    samples, however skewed the scores are, so the window per group never
-    exceeds ``bins`` rows.
+    """ROC AUC from about ``bins`` score levels per group.
+
+    Groups with at most ``bins`` distinct scores keep them all (exact).  In
+    larger ones, a positive sample is credited with the negative ones scored
+    below it, so neighbouring scores are folded as long as the negatives
+    below them grow by a small share, which bounds the relative error
+    whatever the scores look like.  A score with many negatives of its own
+    stays apart.  The window per group has one row for each level.
     """
-    levels = materialize(_score_levels(scored, keys).withColumn("_n", F.col("pos") + F.col("neg")), "levels")
-    stats = levels.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_n").alias("_all"))
-    levels = running_total(levels, keys, "score", "_n", "_upto")
-    binned = F.when(F.col("_distinct") <= bins, F.col("score")).otherwise(
-        F.floor((F.col("_upto") - F.col("_n")) * F.lit(bins) / F.col("_all")).cast("double")
-    )
-    folded = (
-        levels.join(stats, keys)
-        .withColumn("_level", binned)
-        .groupBy(*keys, "_level")
-        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    )
+    levels = materialize(_score_levels(scored, keys), "levels")
+    stats = levels.groupBy(*keys).agg(F.count(F.lit(1)).alias("_distinct"), F.sum("neg").alias("_all"))
+    levels = running_total(levels, keys, "score", "neg", "_upto").join(stats, keys)
+    below = F.col("_upto") - F.col("neg")
+    step = F.log(F.col("_all") + 1) / F.lit(bins)  # logarithm of the growth within a level
+    heavy = F.col("neg") > below * (F.exp(step) - 1)
+    fold = F.when(below > 0, 2 * F.floor(F.log(below.cast("double")) / step)).otherwise(F.lit(-2)) + heavy.cast("int")
+    levels = levels.withColumn("_level", F.when(F.col("_distinct") <= bins, F.col("score")).otherwise(fold.cast("double")))
+    folded = levels.groupBy(*keys, "_level").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     return _auc_from_levels(folded, keys, "_level", distributed=False)

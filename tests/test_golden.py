@@ -1,6 +1,7 @@
 """Golden values and edge cases on small frames built in the test."""
 
 import math
+import random
 
 import pandas as pd
 import pytest
@@ -129,6 +130,24 @@ def test_auc_approx_bins_many_scores(spark):
     assert abs(approx - exact) <= 0.02 * exact
 
 
+def test_auc_approx_stays_within_two_percent(spark):
+    """Skewed, tied and unbalanced scores, made up here."""
+    pick = random.Random(7)
+    groups = {
+        "tied": [(0, k / 1e6) for k in range(20)] + [(1, 0.5)] * 5000 + [(1, 0.6 + k / 1e6) for k in range(1500)],
+        "few positives": [(0, pick.random()) for _ in range(20_000)] + [(1, pick.random() ** 0.2) for _ in range(5)],
+        "reversed": [(0, 0.5 + pick.random()) for _ in range(5000)] + [(1, pick.random() * 0.51) for _ in range(5000)],
+        "skewed": [(k % 2, pick.random() ** (30 if k % 2 else 40)) for k in range(20_000)],
+        "heavy negatives": [(0, 0.3)] * 8000 + [(k % 2, pick.random()) for k in range(4000)],
+    }
+    rows = [(g, label, score) for g, pairs in groups.items() for label, score in pairs]
+    df = spark.createDataFrame(rows, "g string, label int, score double")
+    exact = {r["g"]: r["auc"] for r in X.roc_auc(df, ["g"]).collect()}
+    for r in X.roc_auc_approx(df, ["g"]).collect():
+        assert abs(r["auc"] - exact[r["g"]]) <= 0.02 * exact[r["g"]], (r, exact[r["g"]])
+    assert exact["tied"] == 1.0
+
+
 def test_render_drops_segments_with_missing_values(spark):
     # made-up template and indicator values for the test
     template = "{product_id} avg {rolling_avg}. | RSI {rsi}. | Last for {product_id}."
