@@ -7,6 +7,8 @@ of a product's parts are added, and the best split of every node follows from
 the sums.  So the number of Spark jobs depends on the depth alone, a product
 with very many rows is counted by many tasks, and no model passes through the
 driver.
+Where one part holds all rows of a product, its counts are the sums, and its task
+goes on to the next level at once.
 
 A forest is a table with one row per product, level and block of trees.  Its
 arrays list the nodes of the level, tree by tree: ``feature`` (-1 for a leaf),
@@ -136,20 +138,44 @@ def _splitter(level: int, trees: int, depth: int, seed: int):
         block, limits = int(counted["block"].iloc[0]), known["cuts"].iloc[0]
         here = min(BLOCK_TREES, trees - block * BLOCK_TREES)
         cells, sums = np.concatenate(counted["cells"].tolist()), np.concatenate(counted["sums"].tolist())
-        counts = np.bincount(cells, sums, here * size * width * RANGES * 2).reshape(-1, width, RANGES, 2)
-        order = np.random.default_rng([seed, block, level]).random((len(counts), width)).argsort(axis=1)
-        tried = (order < tries)[:, :, None].repeat(RANGES - 1, axis=2)
-        feature, place, gain = _best_splits(counts, tried)
-        if level == depth:
-            feature = np.full(len(feature), -1)
-        cut = [float(np.unique(limits[f])[p]) if f >= 0 else 0.0 for f, p in zip(feature, place)]
-        classes = counts[:, 0].sum(axis=1).astype(np.int64)
+        node, once = cells // (width * RANGES * 2), cells // (RANGES * 2) % width == 0  # each row counts once per feature
+        classes = np.bincount(2 * node[once] + cells[once] % 2, sums[once], 2 * here * size).reshape(-1, 2).astype(np.int64)
+        feature, cut, gain = np.full(here * size, -1), np.zeros(here * size), np.zeros(here * size)
+        mixed = np.flatnonzero(classes.min(axis=1) > 0) if level < depth else np.empty(0, dtype=np.int64)
+        if len(mixed):
+            # Only nodes with rows of both classes can be split.
+            at = np.full(here * size, -1)
+            at[mixed] = np.arange(len(mixed))
+            kept = at[node] >= 0
+            dense = at[node[kept]] * (width * RANGES * 2) + cells[kept] % (width * RANGES * 2)
+            counts = np.bincount(dense, sums[kept], len(mixed) * width * RANGES * 2).reshape(-1, width, RANGES, 2)
+            order = np.random.default_rng([seed, block, level]).random((here * size, width)).argsort(axis=1)[mixed]
+            feature[mixed], place, gain[mixed] = _best_splits(counts, (order < tries)[:, :, None].repeat(RANGES - 1, axis=2))
+            borders = [np.unique(x) for x in limits]
+            cut[mixed] = [borders[f][p] if f >= 0 else 0.0 for f, p in zip(feature[mixed], place)]
         row = [counted[c].iloc[0] for c in KEY] + [level, block, feature, cut, classes[:, 0], classes[:, 1], np.where(feature >= 0, gain, 0.0)]
         return pd.DataFrame([row], columns=[*KEY, "level", "block", "feature", "threshold", "zeros", "ones", "gain"])
 
     return split
 
 
+def _whole_forest(trees: int, depth: int, seed: int):
+    """A function that grows all levels of a forest from rows that are in one part, by the same two steps."""
+
+    def grow(rows: pd.DataFrame, limits: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty:
+            return pd.DataFrame(columns=[*KEY, "level", "block", "feature", "threshold", "zeros", "ones", "gain"])
+        forest, known = [], limits.assign(level=-1, block=-1)
+        for level in range(depth + 1):
+            counted, split = _counter(level, trees, seed)(rows, known), _splitter(level, trees, depth, seed)
+            grown = [split(counts, limits) for _, counts in counted.groupby("block")]
+            forest += grown
+            known = pd.concat([known, *[x[["level", "block", "feature", "threshold"]] for x in grown]], ignore_index=True)
+        return pd.concat(forest, ignore_index=True)
+
+    return grow
+
+
 def train_forests(samples: DataFrame, trees: int = 100, depth: int = 6, seed: int = 42) -> DataFrame:
     """A forest for every product of ``samples``.
 
@@ -161,6 +187,13 @@ def train_forests(samples: DataFrame, trees: int = 100, depth: int = 6, seed: in
     parts = materialize(_in_parts(samples).select(*KEY, "rows", "part", "row", "label", "features"), "training_parts")
     chosen = parts.where(F.pmod("row", F.ceil(F.col("rows") / RANGE_ROWS)) == 0)
     limits = materialize(chosen.groupBy(*KEY).agg(cuts.alias("cuts")), "feature_ranges")
+    few = F.col("rows") <= PART_ROWS
+    whole = parts.where(few).groupBy(*KEY).cogroup(limits.groupBy(*KEY)).applyInPandas(_whole_forest(trees, depth, seed), FOREST_SCHEMA)
+    small = materialize(whole, "small_forests")
+    parts = parts.where(~few)
+    if parts.isEmpty():
+        return small
+    limits = limits.join(parts.select(*KEY).distinct(), KEY, "left_semi")
     blocks = F.sequence(F.lit(0), F.lit((trees - 1) // BLOCK_TREES))
     by_block = limits.select(*KEY, "cuts", F.explode(blocks).alias("block"))
     forest = samples.sparkSession.createDataFrame([], FOREST_SCHEMA)
@@ -175,7 +208,7 @@ def train_forests(samples: DataFrame, trees: int = 100, depth: int = 6, seed: in
             _splitter(level, trees, depth, seed), FOREST_SCHEMA
         )
         forest = forest.unionByName(materialize(grown, f"level_{level}"))
-    return forest
+    return forest.unionByName(small)
 
 
 def score_forests(samples: DataFrame, forests: DataFrame) -> DataFrame:
