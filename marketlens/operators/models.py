@@ -16,7 +16,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,44 +61,6 @@ def effective_hyperparameters(overrides: dict[str, str] | None = None) -> dict[s
     return params
 
 
-def estimator(model_class: str, params: dict[str, str]):
-    """MLlib estimator for a model class and text hyperparameters.
-
-    ``colsample_bytree`` is the share of features tried per split and
-    ``min_child_weight`` the least number of samples on either side of it.
-    A forest has no ``learning_rate``.
-    """
-    depth = int(float(params.get("max_depth", "6")))
-    rounds = int(float(params.get("n_estimators", "100")))
-    seed = int(float(params.get("random_state", "42")))
-    features = str(float(params["colsample_bytree"])) if "colsample_bytree" in params else "auto"
-    least = max(1, int(float(params.get("min_child_weight", "1"))))
-    if model_class == BOOSTED_TREES:
-        return GBTClassifier(
-            featuresCol=FEATURES_COL,
-            labelCol=LABEL_COL,
-            maxIter=rounds,
-            maxDepth=depth,
-            stepSize=float(params.get("learning_rate", "0.1")),
-            subsamplingRate=float(params.get("subsample", "0.8")),
-            lossType="logistic",
-            featureSubsetStrategy="all" if features == "auto" else features,
-            minInstancesPerNode=least,
-            seed=seed,
-        )
-    return RandomForestClassifier(
-        featuresCol=FEATURES_COL,
-        labelCol=LABEL_COL,
-        numTrees=rounds,
-        maxDepth=depth,
-        subsamplingRate=float(params.get("subsample", "1.0")),
-        featureSubsetStrategy=features,
-        minInstancesPerNode=least,
-        seed=seed,
-        maxMemoryInMB=TREE_MEMORY_MB,
-    )
-
-
 @dataclass
 class FitResult:
     provider: str
@@ -178,31 +139,6 @@ def confusion_struct() -> F.Column:
     )
 
 
-def per_round_margins(model, rows: DataFrame) -> DataFrame:
-    """Cumulative boosted margins after each round, as ``margins`` (array, round order)."""
-    trees = model.trees
-    weights = model.treeWeights
-    out = rows
-    cols = []
-    for i, tree in enumerate(trees):
-        name = f"_t{i}"
-        tree = tree.copy()
-        tree.setFeaturesCol(FEATURES_COL).setPredictionCol(name)
-        out = tree.transform(out)
-        cols.append(F.col(name) * F.lit(float(weights[i])))
-    contributions = F.array(*cols)
-    margins = F.slice(
-        F.aggregate(
-            contributions,
-            F.array(F.lit(0.0)),
-            lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1) + x)),
-        ),
-        2,
-        len(trees),
-    )
-    return out.select(*[c for c in rows.columns], margins.alias("margins"))
-
-
 def early_stopping(aucs: list[float | None], patience: int = EARLY_STOPPING_ROUNDS) -> tuple[int, int | None, float | None]:
     """Rounds fitted, best round (1-based) and its AUC under AUC-patience stopping."""
     if not aucs or any(a is None for a in aucs):
