@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import KEY
+from marketlens.operators import grouped_models as A
 from marketlens.operators import metrics as X
 from marketlens.operators import models as M
 from marketlens.plans import learning
@@ -16,27 +17,46 @@ from marketlens.sources.stored import materialize
 from marketlens.sources.tables import read_table
 
 
+# Hyperparameters of the library's own estimators, by their names in training tasks.
+KNOWN = {
+    M.RANDOM_FOREST: set(A.HYPERPARAMETERS) - {"learning_rate"},
+    M.BOOSTED_TREES: set(A.HYPERPARAMETERS),
+    A.LOGISTIC_REGRESSION: set(),
+}
+
+
 @dataclass(frozen=True)
 class Candidate:
-    """A named MLlib classifier, with hyperparameters by the estimator's own parameter names."""
+    """A named estimator with its hyperparameters.
+
+    The estimator is the name of one of the library's own, which are fitted
+    for all products together, or any MLlib classifier, which is fitted
+    product by product.  MLlib's hyperparameters have their MLlib names.
+    """
 
     name: str
     estimator: object
     hyperparameters: dict = field(default_factory=dict)
 
     def configured(self):
-        """The estimator with its hyperparameters set; one that it does not know raises ValueError."""
+        """The estimator with its hyperparameters set, or their texts; one that it does not know raises an error."""
+        if isinstance(self.estimator, str):
+            if unknown := self.hyperparameters.keys() - KNOWN[self.estimator]:
+                raise ValueError(f"{self.estimator} has no hyperparameter {', '.join(sorted(unknown))}")
+            texts = {name: str(value) for name, value in self.hyperparameters.items()}
+            A.Settings.of(texts, self.estimator)
+            return texts
         columns = {"featuresCol": M.FEATURES_COL, "labelCol": M.LABEL_COL}
         settings = (self.hyperparameters | columns).items()
         return self.estimator.copy({self.estimator.getParam(name): value for name, value in settings})
 
 
 def default_candidates() -> list[Candidate]:
-    trees = {"maxDepth": 6, "seed": 42}
+    trees = {"n_estimators": 100, "max_depth": 6, "random_state": 42}
     return [
-        Candidate(M.RANDOM_FOREST, RandomForestClassifier(), trees | {"numTrees": 100}),
-        Candidate(M.BOOSTED_TREES, GBTClassifier(), trees | {"maxIter": 100, "stepSize": 0.1}),
-        Candidate("logistic_regression", LogisticRegression()),
+        Candidate(M.RANDOM_FOREST, M.RANDOM_FOREST, trees),
+        Candidate(M.BOOSTED_TREES, M.BOOSTED_TREES, trees | {"learning_rate": 0.1, "subsample": 1.0}),
+        Candidate(A.LOGISTIC_REGRESSION, A.LOGISTIC_REGRESSION),
     ]
 
 
@@ -52,31 +72,51 @@ def compare_estimators(spark: SparkSession, data_dir: str, candidates: list[Cand
     without an AUC, go to the earliest in the list.  Products whose training
     samples lack a class are left out.
     """
+    learning.ship_python_package(spark)
     candidates = default_candidates() if candidates is None else candidates
-    estimators = {c.name: c.configured() for c in candidates}
-    samples = learning.stored_samples(learning.labelled_samples(spark, data_dir))
+    settings = {c.name: c.configured() for c in candidates}
+    own = [c for c in candidates if isinstance(c.estimator, str)]
+    brought = [c.name for c in candidates if not isinstance(c.estimator, str)]
+    samples = learning.labelled_samples(spark, data_dir)
+    samples = learning.stored_samples(samples) if brought else materialize(samples, "samples")
     train = samples.where(F.col("dataset") == "train")
     counts = train.groupBy(*KEY).agg(F.count(F.lit(1)).alias("training_samples"), F.countDistinct("label").alias("_classes"))
     counts = materialize(counts.where("_classes = 2").drop("_classes"), "trained_products")
-    # One row per product, each of which gets a model of its own.
-    products = [(r["provider"], r["product_id"]) for r in counts.select(*KEY).collect()]
-    if not products or not candidates:
+    if counts.isEmpty() or not candidates:
         return spark.createDataFrame([], COMPARED_SCHEMA)
-    validation = samples.where(F.col("dataset") == "validation")
-    fits, aucs = {}, None
-    for place, (name, estimator) in enumerate(estimators.items()):
-        fits[name] = M.fit_each(train, products, lambda provider, product: estimator)
-        scored = materialize(M.score_each(fits[name], validation).select(*KEY, "label", "score"), "scored")
-        auc = counts.select(*KEY).join(X.roc_auc(scored, KEY), KEY, "left")
-        auc = auc.select(*KEY, F.lit(name).alias("candidate"), F.lit(place).alias("_place"), F.col("auc").alias("val_auc"))
-        aucs = auc if aucs is None else aucs.unionByName(auc)
+    places = {c.name: place for place, c in enumerate(candidates)}
+    aucs = spark.createDataFrame([], "provider string, product_id string, candidate string, _place int, val_auc double")
+    fitted = None
+    if own:
+        kinds = spark.createDataFrame(
+            [(c.name, places[c.name], c.estimator, json.dumps(settings[c.name]), False) for c in own],
+            "candidate string, _place int, kind string, settings string, stop_early boolean",
+        )
+        requests = counts.select(*KEY).crossJoin(kinds).withColumn("request", F.concat_ws("/", *KEY, "_place"))
+        fitted = A.fit_models(samples, requests).join(requests.select("request", "candidate", "_place"), "request")
+        aucs = aucs.unionByName(fitted.select(*aucs.columns))
+    fits = {}
+    if brought:
+        # One row per product, each of which gets a model of its own.
+        products = [(r["provider"], r["product_id"]) for r in counts.select(*KEY).collect()]
+        validation = samples.where(F.col("dataset") == "validation")
+        for name in brought:
+            fits[name] = M.fit_each(train, products, lambda provider, product: settings[name])
+            scored = materialize(M.score_each(fits[name], validation).select(*KEY, "label", "score"), "scored")
+            auc = counts.select(*KEY).join(X.roc_auc(scored, KEY), KEY, "left")
+            auc = auc.withColumn("candidate", F.lit(name)).withColumn("_place", F.lit(places[name]))
+            aucs = aucs.unionByName(auc.withColumnRenamed("auc", "val_auc").select(*aucs.columns))
     rank = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("val_auc").desc_nulls_last(), "_place"))
     compared = aucs.withColumn("best", rank == 1).join(counts, KEY)
     compared = materialize(compared.select(*KEY, "candidate", "training_samples", "val_auc", "best"), "compared")
-    best = {(r["provider"], r["product_id"]): r["candidate"] for r in compared.where("best").collect()}
-    chosen = [fit for name in fits for fit in fits[name] if best[fit.provider, fit.product_id] == name]
     stores = learning.model_stores(spark, data_dir)
-    learning.save_models(spark, chosen, stores | {name: stores[name] + "_compared" for name in ("index", "models")})
+    stores |= {name: stores[name] + "_compared" for name in ("index", "models")}
+    best = compared.where("best").select(*KEY, "candidate")
+    if own:
+        learning.save_each_product(fitted.join(best, [*KEY, "candidate"], "left_semi").drop("candidate", "_place"), stores)
+    if brought:
+        chosen = {(r["provider"], r["product_id"]): r["candidate"] for r in best.collect()}
+        learning.save_models(spark, [fit for name in fits for fit in fits[name] if chosen[fit.provider, fit.product_id] == name], stores)
     return compared
 
 

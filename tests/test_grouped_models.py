@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import grouped_models as grouped
 from marketlens.operators import metrics, models
-from marketlens.plans import learning
+from marketlens.plans import evaluation, learning
 from marketlens.session import ship_python_package
 from tests.test_forests import COLUMNS, rows_of
 
@@ -36,7 +36,7 @@ def write_lines(spark, folder, products):
 
 
 @pytest.mark.parametrize("train, rows", [
-    (learning.train_per_product, 1),
+    (learning.train_per_product, 1), (learning.train_boosted_trees, 1), (evaluation.compare_estimators, 3),
 ])
 def test_jobs_do_not_grow_with_the_products(spark, tmp_path, train, rows):
     write_lines(spark, tmp_path, 40)
