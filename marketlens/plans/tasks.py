@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import time
 
-from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import KEY
+from marketlens.operators import grouped_models as A
 from marketlens.operators import metrics as X
-from marketlens.operators import models as M
 from marketlens.plans import bucket, learning
 from marketlens.session import storage_for
 from marketlens.sources.stored import append_new, materialize, read_appended, write_versioned
@@ -44,18 +43,17 @@ def predict_requested_models(spark: SparkSession, data_dir: str) -> DataFrame:
     tasks = tasks.select("message_id", "correlation_id", *KEY, F.coalesce("model_version", F.lit("")).alias("_wanted"))
     requests = materialize(tasks.join(named, [*KEY, "_wanted"], "left").drop("_wanted"), "prediction_requests")
 
-    # One row per model in use; MLlib loads a model from the program that asks for it.
-    models = requests.where(F.col("version").isNotNull()).select(*KEY, "version", "model_path").distinct().collect()
+    models = requests.where(F.col("version").isNotNull()).select(*KEY, "version", "model_path").distinct()
     scored = spark.createDataFrame([], PREDICTION_SCHEMA)
-    if models:
+    if not models.isEmpty():
         samples = learning.labelled_samples(spark, data_dir).where(F.col("dataset") == "validation")
-        samples = learning.stored_samples(samples)
-        for row in models:
-            model = DefaultParamsReader.loadParamsInstance(row["model_path"], spark.sparkContext)
-            part = M.class1_score(model, M.product_rows(samples, row["provider"], row["product_id"]))
-            part = part.withColumn("prediction", X.classify(F.col("score"))).withColumn("version", F.lit(row["version"]))
-            scored = scored.unionByName(part.select(*scored.columns))
-        scored = materialize(scored, "scored")
+        used = models.select(*KEY, F.col("model_path").alias("request")).distinct()
+        saved = A.saved_grouped(spark, learning.requested_stores(spark, data_dir)["models"])
+        saved = saved.drop("request", *KEY).withColumnRenamed("model_path", "request").join(used.select("request"), "request", "left_semi")
+        # Versions that share a saved model share its scores.
+        found = A.score_models(samples.join(used, KEY), saved).withColumnRenamed("request", "model_path")
+        found = found.withColumn("prediction", X.classify(F.col("score"))).join(models, [*KEY, "model_path"])
+        scored = materialize(found.select(*scored.columns), "scored")
     key = [*KEY, "version"]
     predictions = requests.select("message_id", *key).join(scored, key)
     write_versioned(predictions, storage_for(spark, data_dir, "task_runs", "predictions"), partition_by=KEY)

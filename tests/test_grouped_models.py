@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import grouped_models as grouped
 from marketlens.operators import metrics, models
-from marketlens.plans import evaluation, learning
+from marketlens.plans import evaluation, learning, tasks
 from marketlens.session import ship_python_package
 from tests.test_forests import COLUMNS, rows_of
 
@@ -44,6 +44,31 @@ def test_jobs_do_not_grow_with_the_products(spark, tmp_path, train, rows):
     assert len(found) == 40 * rows and jobs < 80
 
 
+def write_tasks(spark, source, folder, products):
+    """Made-up tasks: two models of each product, and a prediction with it."""
+    template = spark.read.parquet(f"{source}/task_messages.parquet")
+    train, predict = {"action": "train", "correlation_id": "c"}, {"action": "predict", "correlation_id": "c"}
+    asked = [train, train | {"model_class": "boosted_trees", "hyperparameters": {"max_depth": "3"}}, predict]
+    rows = [
+        (f"{k}-{n}", json.dumps(task | {"provider": "TEST", "product_id": f"A{k:03d}-EUR"})) for k in range(products) for n, task in enumerate(asked)
+    ]
+    sent = template.select("sent_at", "received_at").limit(1)
+    messages = spark.createDataFrame(rows, "message_id string, body string").crossJoin(sent)
+    messages.select(*template.columns).write.parquet(f"{folder}/task_messages.parquet")
+
+
+@pytest.mark.parametrize("run, rows", [
+    (learning.train_requested_models, 2), (tasks.predict_requested_models, 1), (lambda spark, folder: tasks.run_tasks(spark, folder, ""), 3),
+], ids=["train", "predict", "run"])
+def test_jobs_do_not_grow_with_the_tasks(spark, sf0001, tmp_path, run, rows):
+    write_lines(spark, tmp_path, 30)
+    write_tasks(spark, sf0001, tmp_path, 30)
+    found, jobs = jobs_of(spark, f"tasks {rows}", lambda: run(spark, str(tmp_path)).collect())
+    assert len(found) == 30 * rows and jobs < 200
+    assert all(r["sample_count"] == 60 and r["auc"] > 0.5 for r in found if "auc" in r)
+    assert all(r["items"] == 60 for r in found if "items" in r)
+
+
 def test_products_too_large_for_a_task_get_equally_good_models(spark, monkeypatch):
     ship_python_package(spark)
     pick = random.Random(6)
