@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketlens.session import ship_python_package
+from marketlens.sources.stored import materialize
 
 DEFAULT_TOP_K = 5
 QUERY_CHUNK = 4096
+# Scores that a task computes at once, and hits that it holds.
+SCORES_AT_ONCE, HELD_HITS = 2_000_000, 500_000
 NOT_FOUND = "Log not found"
 
 HIT_SCHEMA = StructType(
@@ -29,7 +32,6 @@ HIT_SCHEMA = StructType(
         StructField("query_id", StringType()),
         StructField("log_id", StringType()),
         StructField("score", DoubleType()),
-        StructField("content", StringType()),
     ]
 )
 HIT_COLUMNS = ["query_id", "rank", "log_id", "score", "content"]
@@ -48,58 +50,78 @@ def resolved_queries(queries: DataFrame, default_k: int = DEFAULT_TOP_K) -> Data
     return queries.select("query_id", "embedding", k.alias("k")).where(F.col("k") > 0)
 
 
+def _best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores with their ids, equal ones by id."""
+    if len(scores) > k:
+        # Every tie of the k-th score stays in, so that the order by id is exact.
+        high = np.nonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])[0]
+        scores, ids = scores[high], ids[high]
+    order = sorted(range(len(scores)), key=lambda i: (-scores[i], ids[i]))[:k]
+    return scores[order], ids[order]
+
+
 def _local_top_k(batches: Iterator[pd.DataFrame], chunk) -> Iterator[pd.DataFrame]:
-    """Score a stream of logs against a broadcast query chunk; keep local winners."""
+    """Score a stream of logs against a broadcast query chunk; keep local winners.
+
+    Only the best logs so far of each query are held.  If these are very many,
+    they are given out early: the final ranking sorts them out.
+    """
     qids, qvecs, ks = chunk.value
-    qnorm = np.array([np.linalg.norm(v) for v in qvecs])
-    dims = {len(v) for v in qvecs}
-    best: list[pd.DataFrame] = []
+    by_length: dict[int, list[int]] = {}
+    for j, vector in enumerate(qvecs):
+        if np.linalg.norm(vector) > 0:
+            by_length.setdefault(len(vector), []).append(j)
+    best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    held = 0
+
+    def winners() -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "query_id": np.repeat([qids[j] for j in best], [len(ids) for _, ids in best.values()]),
+                "log_id": np.concatenate([ids for _, ids in best.values()]),
+                "score": np.concatenate([scores for scores, _ in best.values()]),
+            }
+        )
+
     for batch in batches:
-        emb = batch["embedding"]
-        lengths = emb.map(lambda e: -1 if e is None else len(e)).to_numpy()
-        for d in dims:
-            rows = np.nonzero(lengths == d)[0]
-            if len(rows) == 0:
+        lengths = batch["embedding"].map(lambda e: -1 if e is None else len(e)).to_numpy()
+        for length, asked in by_length.items():
+            rows = np.nonzero(lengths == length)[0]
+            if not len(rows):
                 continue
-            mat = np.vstack([np.asarray(emb.iloc[i], dtype=np.float64) for i in rows])
+            mat = np.vstack(batch["embedding"].iloc[rows].to_list()).astype(np.float64)
             norms = np.linalg.norm(mat, axis=1)
-            keep = norms > 0
-            rows, mat, norms = rows[keep], mat[keep], norms[keep]
-            if len(rows) == 0:
-                continue
-            qsel = [j for j in range(len(qids)) if len(qvecs[j]) == d and qnorm[j] > 0]
-            if not qsel:
+            rows, mat, norms = rows[norms > 0], mat[norms > 0], norms[norms > 0]
+            if not len(rows):
                 continue
-            q = np.vstack([qvecs[j] for j in qsel])
-            scores = (mat @ q.T) / np.outer(norms, qnorm[qsel])
             log_ids = batch["log_id"].to_numpy()[rows]
-            contents = batch["content"].to_numpy()[rows]
-            for col, j in enumerate(qsel):
-                k = min(ks[j], len(rows))
-                s = scores[:, col]
-                cut = np.argpartition(-s, k - 1)[:k] if k < len(rows) else np.arange(len(rows))
-                # widen to every tie of the k-th score so the id tie-break stays exact
-                kth = np.min(s[cut])
-                cand = np.nonzero(s >= kth)[0]
-                order = sorted(cand, key=lambda i: (-s[i], log_ids[i]))[:k]
-                best.append(
-                    pd.DataFrame(
-                        {
-                            "query_id": qids[j],
-                            "log_id": log_ids[order],
-                            "score": s[order],
-                            "content": contents[order],
-                        }
-                    )
-                )
+            step = max(1, SCORES_AT_ONCE // len(rows))
+            for start in range(0, len(asked), step):
+                some = asked[start : start + step]
+                q = np.vstack([qvecs[j] for j in some])
+                scores = (q @ mat.T) / np.outer(np.linalg.norm(q, axis=1), norms)
+                for own, j in zip(scores, some):
+                    ids = log_ids
+                    if j in best:
+                        before, before_ids = best[j]
+                        held -= len(before)
+                        if len(before) == ks[j]:
+                            better = np.nonzero(own >= before[-1])[0]
+                            own, ids = own[better], ids[better]
+                        own, ids = np.concatenate([before, own]), np.concatenate([before_ids, ids])
+                    best[j] = _best_of(own, ids, ks[j])
+                    held += len(best[j][0])
+                    if held > HELD_HITS:
+                        yield winners()
+                        best, held = {}, 0
     if best:
-        yield pd.concat(best, ignore_index=True)
+        yield winners()
 
 
 def _rank(hits: DataFrame, ks: DataFrame) -> DataFrame:
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("log_id").asc())
     ranked = hits.join(ks, "query_id").withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= F.col("k")).select(*HIT_COLUMNS)
+    return ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", "log_id", "score")
 
 
 def first_ids(logs: DataFrame, no_vector: DataFrame) -> DataFrame:
@@ -123,7 +145,7 @@ def search_logs(logs: DataFrame, queries: DataFrame, default_k: int = DEFAULT_TO
     """Exact top-k logs per query by cosine similarity, ranked 1, 2, ..."""
     spark = logs.sparkSession
     ship_python_package(spark)
-    uniq = unique_logs(logs)
+    uniq = materialize(unique_logs(logs), "unique_logs")
     resolved = resolved_queries(queries, default_k)
     with_vec = resolved.where(F.col("embedding").isNotNull())
     n = with_vec.count()
@@ -140,11 +162,14 @@ def search_logs(logs: DataFrame, queries: DataFrame, default_k: int = DEFAULT_TO
             [int(r["k"]) for r in rows],
         )
         chunk = spark.sparkContext.broadcast(payload)
-        local = uniq.select("log_id", "content", "embedding").mapInPandas(
+        local = uniq.select("log_id", "embedding").mapInPandas(
             lambda it, ch=chunk: _local_top_k(it, ch), HIT_SCHEMA
         )
         hits = local if hits is None else hits.unionByName(local)
-    ranked = _rank(hits, with_vec.select("query_id", "k")) if hits is not None else None
+    ranked = None
+    if hits is not None:
+        # The texts are looked up for the hits alone and never pass through Python.
+        ranked = _rank(hits, with_vec.select("query_id", "k")).join(uniq.select("log_id", "content"), "log_id").select(*HIT_COLUMNS)
     no_vector = first_ids(uniq, resolved.where(F.col("embedding").isNull()))
     return no_vector if ranked is None else ranked.unionByName(no_vector)
 
