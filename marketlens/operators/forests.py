@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import KEY
@@ -69,6 +69,15 @@ def _nodes(values: np.ndarray, levels: pd.DataFrame, block: int, level: int) ->
     return at
 
 
+def tasks_for_groups(spark: SparkSession) -> int:
+    """Tasks among which groups are dealt whose work Spark cannot tell from their bytes."""
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.repartition(tasks_for_groups(rows.sparkSession), *keys)
+
+
 def _in_parts(samples: DataFrame) -> DataFrame:
     """Deal each product's rows into parts of bounded size."""
     sizes = samples.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
@@ -117,12 +126,14 @@ def _counter(level: int, trees: int, seed: int):
             times = _draws(hashes, numbers)
             at = _nodes(values, known[known["level"] >= 0], block, level) if level else np.zeros(times.shape, dtype=np.int64)
             cells, sums = [], []
+            places = 2 * RANGES * np.arange(width) + 2 * ranges + label[:, None]
             for tree in range(len(numbers)):
                 used = np.flatnonzero((at[:, tree] >= 0) & (times[:, tree] > 0))
-                cell = ((tree * size + at[used, tree])[:, None] * width + np.arange(width)) * RANGES + ranges[used]
-                different, place = np.unique((2 * cell + label[used, None]).ravel(), return_inverse=True)
-                cells.append(different)
-                sums.append(np.bincount(place, np.repeat(times[used, tree], width), len(different)).astype(np.int64))
+                cell = at[used, tree][:, None] * (width * RANGES * 2) + places[used]
+                counts = np.bincount(cell.ravel(), np.repeat(times[used, tree], width), size * width * RANGES * 2)
+                filled = np.flatnonzero(counts)
+                cells.append(filled + tree * size * width * RANGES * 2)
+                sums.append(counts[filled].astype(np.int64))
             found.append((*[rows[c].iloc[0] for c in KEY], block, np.concatenate(cells), np.concatenate(sums)))
         return pd.DataFrame(found, columns=[*KEY, "block", "cells", "sums"])
 
@@ -188,7 +199,10 @@ def train_forests(samples: DataFrame, trees: int = 100, depth: int = 6, seed: in
     chosen = parts.where(F.pmod("row", F.ceil(F.col("rows") / RANGE_ROWS)) == 0)
     limits = materialize(chosen.groupBy(*KEY).agg(cuts.alias("cuts")), "feature_ranges")
     few = F.col("rows") <= PART_ROWS
-    whole = parts.where(few).groupBy(*KEY).cogroup(limits.groupBy(*KEY)).applyInPandas(_whole_forest(trees, depth, seed), FOREST_SCHEMA)
+    # Dealt to a fixed number of tasks: few bytes make much work here, which Spark would put together by their size.
+    whole = _dealt(parts.where(few), *KEY).groupBy(*KEY).cogroup(_dealt(limits, *KEY).groupBy(*KEY)).applyInPandas(
+        _whole_forest(trees, depth, seed), FOREST_SCHEMA
+    )
     small = materialize(whole, "small_forests")
     parts = parts.where(~few)
     if parts.isEmpty():
@@ -223,21 +237,24 @@ def score_forests(samples: DataFrame, forests: DataFrame) -> DataFrame:
         values = np.array(rows["features"].tolist(), dtype=np.float64)
         total, trees = np.zeros(len(rows)), 0
         for block, nodes in levels.groupby("block"):
+            at = None
             for _, row in nodes.sort_values("level").iterrows():
-                level, feature = int(row["level"]), np.array(row["feature"])
+                feature, threshold = np.array(row["feature"]), np.array(row["threshold"])
                 zeros, ones = np.array(row["zeros"], dtype=float), np.array(row["ones"], dtype=float)
-                width = 1 << level
-                at = _nodes(values, levels, block, level) if level else np.zeros((len(rows), len(feature)), dtype=np.int64)
-                place = np.arange(at.shape[1]) * width + np.maximum(at, 0)
-                ends = (at >= 0) & (feature[place] < 0)
+                if at is None:
+                    at = np.zeros((len(rows), len(feature)), dtype=np.int64)
+                    trees += len(feature)
+                place = np.arange(at.shape[1]) * (1 << int(row["level"])) + np.maximum(at, 0)
+                chosen = feature[place]
                 share = ones / np.maximum(zeros + ones, 1)
-                total += np.where(ends, share[place], 0.0).sum(axis=1)
-                trees += len(feature) if level == 0 else 0
+                total += np.where((at >= 0) & (chosen < 0), share[place], 0.0).sum(axis=1)
+                right = np.take_along_axis(values, np.maximum(chosen, 0), axis=1) > threshold[place]
+                at = np.where((at < 0) | (chosen < 0), -1, 2 * at + right)
         return rows[columns].assign(score=total / trees)
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in samples.select(columns).dtypes) + ", score double"
     levels = _each_part(parts, forests.select(*KEY, "level", "block", "feature", "threshold", "zeros", "ones"))
-    return parts.groupBy(*group).cogroup(levels.groupBy(*group)).applyInPandas(score, schema)
+    return _dealt(parts, *group).groupBy(*group).cogroup(_dealt(levels, *group).groupBy(*group)).applyInPandas(score, schema)
 
 
 def forest_importances(forests: DataFrame) -> DataFrame:

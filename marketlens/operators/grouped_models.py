@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import KEY
 from marketlens.operators import metrics as X
 from marketlens.operators import models as M
-from marketlens.operators.forests import RANGES, _scramble
+from marketlens.operators.forests import RANGES, _scramble, tasks_for_groups
 from marketlens.schemas import ORDER_FEATURES
 from marketlens.sources.stored import materialize, write_text_file
 
@@ -278,11 +278,6 @@ def _values(rows: pd.DataFrame) -> np.ndarray:
     return rows[[f"f{k}" for k in range(WIDTH)]].to_numpy(dtype=np.float64)
 
 
-def _tasks(spark: SparkSession) -> int:
-    """Tasks among which groups are dealt: their work is in the fits, which Spark cannot tell from their bytes."""
-    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _fit_group(rows: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
     names = [part.split()[0] for part in FITTED_SCHEMA.split(", ")]
     if requests.empty:
@@ -393,7 +388,7 @@ def fit_models(samples: DataFrame, requests: DataFrame) -> DataFrame:
     (hyperparameters as a JSON object of texts) and stop_early.  A request that
     cannot be fitted has the reason in ``error``.  ``val_auc`` is exact.
     """
-    spark, tasks = samples.sparkSession, _tasks(samples.sparkSession)
+    spark, tasks = samples.sparkSession, tasks_for_groups(samples.sparkSession)
     requests = materialize(requests.select("request", *KEY, "kind", "settings", "stop_early"), "requests")
     large = samples.groupBy(*KEY).count().where(F.col("count") > GROUP_ROWS).select(*KEY)
     large = materialize(large.join(requests, KEY), "large_requests")
@@ -417,7 +412,7 @@ def fit_models(samples: DataFrame, requests: DataFrame) -> DataFrame:
 
 def score_models(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``score`` to samples that name their model in ``request``; those without a model are left out."""
-    tasks = _tasks(samples.sparkSession)
+    tasks = tasks_for_groups(samples.sparkSession)
     columns = [c for c in samples.columns if c not in ("features", M.FEATURES_COL, M.LABEL_COL, M.PRODUCT_COL, "score")]
     # A model with very many samples is applied to parts of them, each with a copy of the model.
     parts = samples.groupBy("request").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).alias("parts"))
@@ -475,7 +470,7 @@ def save_grouped(models: DataFrame, folder: str) -> DataFrame:
     """
     spark = models.sparkSession
     columns = [part.split()[0] for part in FITTED_SCHEMA.split(", ")]
-    models.repartition(_tasks(spark), "saved_as").select("saved_as", *columns).write.partitionBy("saved_as").parquet(folder)
+    models.repartition(tasks_for_groups(spark), "saved_as").select("saved_as", *columns).write.partitionBy("saved_as").parquet(folder)
     saved = models.select("saved_as", F.concat(F.lit(folder + "/saved_as="), "saved_as").alias("model_path"))
     about = json.dumps({"class": f"{__name__}.{GroupedModel.__name__}", "uid": GroupedModel.__name__, "paramMap": {}})
     with ThreadPoolExecutor(max_workers=M.FIT_THREADS) as pool:

@@ -68,3 +68,8 @@ def test_root_split_equals_trying_all_cuts(spark, samples):
         for f in range(2) for p in range(3)
     )
     assert (gain[0], -feature[0], -place[0]) == pytest.approx(best)
+
+
+def test_work_of_small_tables_is_spread_over_tasks(spark, samples):
+    forest = forests.train_forests(samples.where("dataset = 'train'"), trees=2, depth=1)
+    assert forests.score_forests(samples, forest).rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
