@@ -229,15 +229,24 @@ def _fit_regression(values: np.ndarray, label: np.ndarray) -> dict:
     mean, spread = values.mean(axis=0), values.std(axis=0)
     scale = np.where(spread > 0, spread, 1)
     inputs = np.column_stack([(values - mean) / scale, np.ones(len(values))])
+
+    def loss_of(weights: np.ndarray) -> float:
+        margin = inputs @ weights
+        return float(np.mean(np.logaddexp(0, margin) - label * margin))
+
     weights = np.zeros(WIDTH + 1)
+    first = loss = loss_of(weights)
     for _ in range(100):
-        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (label - chance) - 1e-6 * weights
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 1e-6 * np.eye(WIDTH + 1)
-        step = np.linalg.solve(curve, slope)
-        weights += step * min(1, 5 / max(np.abs(step).max(), 1e-12))
-        if np.abs(step).max() < 1e-8:
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -500, 500)))
+        slope = inputs.T @ (label - chance)
+        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs
+        step = np.linalg.solve(curve + 1e-9 * len(values) * np.eye(WIDTH + 1), slope)
+        while (after := loss_of(weights + step)) > loss and np.abs(step).max() > 1e-9:
+            step /= 2
+        # Where a plane tells the classes apart, weights would grow without end and scores become equal.
+        if loss - after <= 1e-6 * first:
             break
+        weights, loss = weights + step, after
     return _regression(weights[:-1] / scale, weights[-1] - (weights[:-1] / scale * mean).sum())
 
 

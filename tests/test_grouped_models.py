@@ -3,6 +3,7 @@
 import json
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,11 @@ def test_products_too_large_for_a_task_get_equally_good_models(spark, monkeypatc
     boosted = together[models.BOOSTED_TREES]
     assert boosted["rounds"] - boosted["best_iteration"] == 10 or boosted["rounds"] == 25
     assert len(boosted["roots"]) == boosted["best_iteration"]
+
+
+def test_regression_finds_a_plane_despite_outliers():
+    rng = np.random.default_rng(2)
+    values = rng.standard_normal((400, 8)) * np.where(rng.random((400, 1)) < 0.02, 50, 1)  # made-up rows, a few far out
+    label = (values @ np.arange(1, 9) > 1).astype(float)
+    score = grouped.scores(values, grouped.LOGISTIC_REGRESSION, grouped._fit_regression(values, label))
+    assert grouped._auc(label, score) > 0.995
