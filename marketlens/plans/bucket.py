@@ -11,6 +11,7 @@ from marketlens.operators import KEY
 from marketlens.operators import bucket as B
 from marketlens.operators import metrics as X
 from marketlens.operators import storage as S
+from marketlens.operators.forests import tasks_for_groups
 from marketlens.session import storage_for
 from marketlens.sources.stored import materialize, next_version_path
 from marketlens.sources.tables import read_table
@@ -48,9 +49,10 @@ def convert_csv_to_libsvm(
         converted = converted.join(products, KEY, "left_semi")
     out = output or storage_for(spark, data_dir, "converted")
     name = F.regexp_replace(F.element_at(F.split("object_key", "/"), -1), r"\.csv$", ".libsvm")
+    # Files take time by their number, not by their bytes, so the tasks that write them are not merged for being small.
     (
         converted.withColumn("source", name)
-        .repartition("object_key")
+        .repartition(tasks_for_groups(spark), "object_key")
         .sortWithinPartitions("object_key", "line_no")
         .select("provider", "product_id", "source", "libsvm")
         .write.mode("errorifexists")
@@ -74,7 +76,7 @@ def convert_order_csv(
         converted = converted.join(products, KEY, "left_semi")
     target = next_version_path(spark, output)
     (
-        converted.repartition(*B.ORDER_FILE_KEY)
+        converted.repartition(tasks_for_groups(spark), *B.ORDER_FILE_KEY)
         .sortWithinPartitions(*B.ORDER_FILE_KEY, "line_no")
         .select(*B.ORDER_FILE_KEY, "libsvm")
         .write.partitionBy(*B.ORDER_FILE_KEY)

@@ -83,3 +83,14 @@ def test_accepted_tasks_run_once_with_the_model_version_they_ask_for(spark, sf00
     assert (predicted["p3"]["version"], predicted["p3"]["sample_count"]) == (None, 0)
     again = {r["message_id"]: r for r in tasks.run_tasks(spark, folder, str(tmp_path / "orders")).collect()}
     assert again == ended
+
+
+def test_converted_files_are_written_by_several_tasks(spark, tmp_path):
+    # Made-up candle lines, one in each of 40 objects.
+    line = F.lit("1746057600,1.0,2.0,1.5,1.7,3.0")
+    key = F.format_string("HARBOR/BTC-USD/historical/%d.csv", "id")
+    objects = spark.range(40).select(key.alias("object_key"), F.lit(1).alias("line_no"), line.alias("line"), F.current_timestamp().alias("last_modified"))
+    objects.write.parquet(str(tmp_path / "bucket_lines.parquet"))
+    bucket.convert_csv_to_libsvm(spark, str(tmp_path), str(tmp_path / "converted"))
+    files = [path.name for path in (tmp_path / "converted").rglob("part-*")]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 1
