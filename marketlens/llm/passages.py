@@ -4,26 +4,39 @@ A passage's signature is the smallest hash of its word shingles.  All
 passages of a document that have the same one form a compact window: they
 lie within its ends and contain its pivot, the shingle with that hash.  The
 windows are the nodes of a Cartesian tree over the hashes, so a document has
-few of them, though it has very many passages.  Documents whose windows
-agree under enough hash functions are compared word by word, and so are
-those that hold the same run of words of the least length.
+few of them, though it has very many passages.
+
+1. Equal texts are merged first, so exact copies cost nothing further.
+2. However a passage is edited, similar ones keep a run of equal words of some
+   length (``equal_words``).  Equal runs have equal signatures, so only runs
+   within windows whose signature several texts have are looked up.
+3. The holders of a run are compared word by word with the first of them.
+   Those that no links connect after that are compared with each other, so two
+   documents that are alike only to each other are found too.
+4. A run that very many documents hold is mostly a common line.  Before its
+   holders are compared with each other, those drop out of which no passage
+   consists of shingles that documents not linked to them have as well.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.words import Words, mix, shingle_hashes, slices
+from marketlens.llm.components import connected_components
+from marketlens.llm.words import Words, mix, powers, shingle_hashes, slices
 from marketlens.sources.stored import materialize
 
 SHINGLE = 5
 # The lowest bits of a signature hold the number of its hash function.
 FUNCTION_BITS = 4
+# Up to this many holders of a run are compared with each other without a further look.
+FEW_HOLDERS = 50
 
 
 def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -56,32 +69,69 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, le
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def passage_windows(documents: DataFrame, least_words: int, functions: int) -> DataFrame:
-    """(signature, doc_id, start, end) of the compact windows of all texts, in words, under each hash function."""
+def equal_words(least_words: int, similarity: float) -> int:
+    """The length of a run of equal words that any two similar passages of ``least_words`` or more have in common.
+
+    With ``gaps`` edits there is one more run than edits, and each edit
+    costs both passages ``SHINGLE - 1`` shingles or more.  This holds for
+    passages in which no run of ``SHINGLE - 1`` words stands twice; those that
+    repeat themselves throughout have longer equal runs.
+    """
     least = least_words - SHINGLE + 1
+    if similarity >= 1:
+        return least_words
+    shortest = least
+    for gaps in range(1, least):
+        by_edits = similarity / (1 - similarity) * 2 * (SHINGLE - 1) * gaps
+        by_length = 2 * similarity * least / (1 + similarity)
+        shortest = min(shortest, math.ceil(max(by_edits, by_length) / (gaps + 1) - 1e-9))
+    return max(1, shortest) + SHINGLE - 1
+
+
+def _function(shingles: np.ndarray, k: int) -> np.ndarray:
+    """The shingles' hashes under hash function ``k``."""
+    return mix(shingles + np.uint64(k * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def text_windows(documents: DataFrame, run_words: int, functions: int) -> DataFrame:
+    """Each text's number of words, a 128-bit identity of them, and the signatures of its compact windows."""
+    least = run_words - SHINGLE + 1
+    mask = np.uint64((1 << FUNCTION_BITS) - 1)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = Words(part.column("text"))
-                shingles = shingle_hashes(words.hashes(), SHINGLE)
+                hashes = words.hashes()
+                size = np.diff(words.first)
+                place = powers(int(size.max()) + 1)[np.arange(len(words)) - words.first[words.text]]
+                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * place, dtype=np.uint64)]) for h in (hashes, mix(hashes))]
+                shingles = shingle_hashes(hashes, SHINGLE)
                 starts = words.first[:-1]
                 ends = np.maximum(starts, words.first[1:] - SHINGLE + 1)
-                ids = part.column("doc_id").to_numpy(zero_copy_only=False)
+                texts, signatures = [], []
                 for k in range(functions):
-                    hashes = mix(shingles + np.uint64(k * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-                    left, pivot, right = compact_windows(hashes, starts, ends, least)
-                    mask = np.uint64((1 << FUNCTION_BITS) - 1)
-                    text = words.text[left]
-                    columns = [
-                        ((hashes[pivot] & ~mask) | np.uint64(k)).view(np.int64),
-                        ids[text],
-                        (left - starts[text]).astype(np.int32),
-                        (right - starts[text] + SHINGLE - 1).astype(np.int32),
-                    ]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "doc_id", "start", "end"])
+                    own = _function(shingles, k)
+                    left, pivot, _ = compact_windows(own, starts, ends, least)
+                    texts.append(words.text[left])
+                    signatures.append((own[pivot] & ~mask) | np.uint64(k))
+                text, signature = np.concatenate(texts), np.concatenate(signatures)
+                order = np.lexsort((signature, text))
+                text, signature = text[order], signature[order]
+                new = np.ones(len(text), dtype=bool)
+                new[1:] = (text[1:] != text[:-1]) | (signature[1:] != signature[:-1])
+                text, signature = text[new], signature[new].view(np.int64)
+                offsets = np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id"), pa.array(size.astype(np.int32)),
+                        *(pa.array((x[words.first[1:]] - x[words.first[:-1]]).view(np.int64)) for x in sums),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(signature)),
+                    ],
+                    ["doc_id", "words", "text_1", "text_2", "signatures"],
+                )
 
-    return documents.mapInArrow(windows, "signature bigint, doc_id bigint, start int, end int")
+    return documents.mapInArrow(describe, "doc_id bigint, words int, text_1 bigint, text_2 bigint, signatures array<bigint>")
 
 
 def _densest(shared: np.ndarray, similarity: float, least: int) -> tuple[int, int]:
@@ -184,45 +234,21 @@ def shared_passages(one: np.ndarray, other: np.ndarray, least_words: int, simila
 
 
 def shared_windows(windows: DataFrame) -> DataFrame:
-    """The windows whose signature several documents have, with the smallest of these as ``first_id``."""
-    firsts = windows.groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    return windows.join(firsts.where("first_id < last_id").select("signature", "first_id"), "signature")
-
-
-def candidate_pairs(matched: DataFrame, agreeing: int) -> DataFrame:
-    """Pairs (doc_id, first_id) whose windows agree under ``agreeing`` hash functions, with their ranges.
-
-    All windows with one signature are joined to those of the smallest
-    document among them, so a passage in many documents gives one pair for
-    each and not one for every two.
-    """
-    ranges = [F.min("start").alias("start"), F.max("end").alias("end")]
-    owner = matched.where("doc_id = first_id").groupBy("signature").agg(
-        F.min("start").alias("first_start"), F.max("end").alias("first_end")
-    )
-    function = F.expr(f"shiftleft(1, cast(signature & {(1 << FUNCTION_BITS) - 1} as int))")
-    return (
-        matched.where("doc_id <> first_id")
-        .join(owner, "signature")
-        .groupBy("doc_id", "first_id")
-        .agg(
-            F.bit_count(F.bit_or(function)).alias("functions"), *ranges,
-            F.min("first_start").alias("first_start"), F.max("first_end").alias("first_end"),
-        )
-        .where(F.col("functions") >= agreeing)
-        .drop("functions")
-    )
+    """The windows (doc_id, signature) whose signature several documents have."""
+    held = windows.groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return windows.join(held.where("first_id < last_id").select("signature"), "signature")
 
 
-def equal_run_pairs(documents: DataFrame, matched: DataFrame, least_words: int, functions: int) -> DataFrame:
-    """Pairs (doc_id, first_id) that hold the same run of ``least_words`` words, with the ranges of all such runs.
+def run_holders(documents: DataFrame, matched: DataFrame, run_words: int, functions: int) -> DataFrame:
+    """Families of documents that hold the same runs of ``run_words`` words.
 
-    A signature can be a frequent phrase whose first document has nothing
-    else in common with the others.  Whole runs are therefore grouped too,
-    each under the first document that holds it.  Equal runs have equal
-    signatures, so only runs whose signatures are all in ``matched`` count.
+    Returns family, first_id (its smallest document), holders, doc_id, and the
+    range ``start`` to ``end`` of the runs in that document.  Runs with the
+    same holders make one family.  Equal runs have equal signatures, so only
+    runs whose signatures are all in ``matched`` count.
     """
-    least = least_words - SHINGLE + 1
+    least = run_words - SHINGLE + 1
+    mask = np.uint64((1 << FUNCTION_BITS) - 1)
     known = matched.groupBy("doc_id").agg(F.collect_set("signature").alias("known"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,36 +260,41 @@ def equal_run_pairs(documents: DataFrame, matched: DataFrame, least_words: int,
                     continue
                 signatures = np.unique(part.column("known").flatten().to_numpy()).view(np.uint64)
                 at = np.arange(len(shingles) - least + 1)
-                text = words.text[at]
-                at = at[at + least_words <= words.first[text + 1]]
-                mask = np.uint64((1 << FUNCTION_BITS) - 1)
+                at = at[at + run_words <= words.first[words.text[at] + 1]]
                 for k in range(functions):
-                    hashes = mix(shingles + np.uint64(k * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-                    lowest = _over_runs(hashes, least, np.minimum)[at]
+                    lowest = _over_runs(_function(shingles, k), least, np.minimum)[at]
                     at = at[np.isin((lowest & ~mask) | np.uint64(k), signatures)]
-                whole = _run_hashes(shingles, least)
-                text = words.text[at]
+                if not len(at):
+                    continue
+                # A run that stands in a text several times gives one row, from the first place to the last.
+                run, text = _run_hashes(shingles, least)[at], words.text[at]
+                order = np.lexsort((at, run, text))
+                run, text, at = run[order], text[order], at[order]
+                new = np.flatnonzero(np.append(True, (run[1:] != run[:-1]) | (text[1:] != text[:-1])))
+                last = np.append(new[1:], len(run)) - 1
+                text = text[new]
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-                columns = [whole[at].view(np.int64), ids[text], (at - words.first[text]).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "doc_id", "start"])
-
-    found = documents.join(known, "doc_id").mapInArrow(runs, "run bigint, doc_id bigint, start int")
-    # One shuffle serves to find the first holder and to tell the others: there may be a row for almost every word.
-    holders = Window.partitionBy("run").orderBy("doc_id", "start")
-    firsts = [F.first("doc_id").over(holders).alias("first_id"), F.first("start").over(holders).alias("first_start")]
-    return (
-        found.select("doc_id", "start", *firsts)
-        .where("doc_id <> first_id")
-        .groupBy("doc_id", "first_id")
-        .agg(
-            F.min("start").alias("start"), (F.max("start") + least_words).alias("end"),
-            F.min("first_start").alias("first_start"), (F.max("first_start") + least_words).alias("first_end"),
-        )
+                columns = [
+                    run[new].view(np.int64), ids[text], (at[new] - words.first[text]).astype(np.int32),
+                    (at[last] - words.first[text] + run_words).astype(np.int32),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "doc_id", "start", "end"])
+
+    found = materialize(documents.join(known, "doc_id").mapInArrow(runs, "run bigint, doc_id bigint, start int, end int"), "runs")
+    who = F.sum(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 32) - 1)))
+    held = found.groupBy("run").agg(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count(F.lit(1)).alias("holders"), who.alias("who")
+    )
+    held = held.where("first_id < last_id").select(
+        "run", "first_id", "holders", F.xxhash64("first_id", "last_id", "holders", "who").alias("family")
+    )
+    return found.join(held, "run").groupBy("family", "first_id", "holders", "doc_id").agg(
+        F.min("start").alias("start"), F.max("end").alias("end")
     )
 
 
 def _cut_out(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The hashed words of each wanted range (doc_id, pair, first, start, end)."""
+    """The hashed words of each wanted range (doc_id, pair, first, start, end), which may reach beyond the text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,7 +302,7 @@ def _cut_out(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 words = Words(part.column("text"))
                 hashes = (words.hashes() >> np.uint64(32)).astype("<u4")
                 start = words.first[:-1] + part.column("start").to_numpy()
-                end = words.first[:-1] + part.column("end").to_numpy()
+                end = np.minimum(words.first[:-1] + part.column("end").to_numpy(), words.first[1:])
                 cuts = pa.array([hashes[a:b].tobytes() for a, b in zip(start, end)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in ("member_id", "first_id", "is_first", "start")), cuts],
@@ -282,26 +313,14 @@ def _cut_out(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return documents.join(wanted, "doc_id").mapInArrow(cut, schema)
 
 
-def repeated_passages(
-    documents: DataFrame, least_words: int = 50, similarity: float = 0.8, functions: int = 4, agreeing: int = 2
-) -> DataFrame:
-    """Passages of ``least_words`` or more that documents share with an earlier one.
-
-    Returns doc_id, start, end, first_id, first_start, first_end and
-    similarity: words ``start`` to ``end`` (exclusive) of a document match
-    those of the document with the smallest doc_id that holds the passage.
-    Documents that share a passage are thus linked through the first.  Texts
-    are null, empty or too short without harm: they have no windows.
-    Passages repeated within one document only are not reported.
-    """
-    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    matched = materialize(shared_windows(passage_windows(documents, least_words, functions)), "matched")
-    pairs = candidate_pairs(matched, agreeing).unionByName(equal_run_pairs(documents, matched, least_words, functions))
-    lowest, highest = ([f(c).alias(c) for c in names] for f, names in ((F.min, ("start", "first_start")), (F.max, ("end", "first_end"))))
-    pairs = materialize(pairs.groupBy("doc_id", "first_id").agg(*lowest, *highest), "pairs")
+def compared(documents: DataFrame, pairs: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """The passages that pairs (doc_id, first_id) share in and around the given ranges."""
+    # Beyond the outermost equal runs a passage needs no more words than this to reach its least length.
+    around = 2 * least_words
+    reach = lambda start, end: [F.greatest(F.col(start) - around, F.lit(0)).alias("start"), (F.col(end) + around).alias("end")]
     member = F.col("doc_id").alias("member_id")
-    wanted = pairs.select("doc_id", member, "first_id", F.lit(False).alias("is_first"), "start", "end").union(
-        pairs.select("first_id", member, "first_id", F.lit(True), "first_start", "first_end")
+    wanted = pairs.select("doc_id", member, "first_id", F.lit(False).alias("is_first"), *reach("start", "end")).union(
+        pairs.select("first_id", member, "first_id", F.lit(True), *reach("first_start", "first_end"))
     )
     cuts = materialize(_cut_out(documents, wanted), "cuts")
     ours = cuts.where("not is_first").select("member_id", "first_id", "start", "words")
@@ -323,3 +342,114 @@ def repeated_passages(
 
     schema = "doc_id bigint, start int, end int, first_id bigint, first_start int, first_end int, similarity double"
     return ours.join(theirs, ["member_id", "first_id"]).mapInArrow(verify, schema)
+
+
+def _common_texts(documents: DataFrame, ids: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """Those of the documents ``ids`` (doc_id, component) that may share a passage with one of another component.
+
+    They have a passage of which ``similarity`` or more of the shingles are in other components too.
+    """
+    least = least_words - SHINGLE + 1
+
+    def each(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for part in slices(batch, "text"):
+            words = Words(part.column("text"))
+            shingles = shingle_hashes(words.hashes(), SHINGLE).view(np.int64)
+            for row, (low, high) in enumerate(zip(words.first[:-1], words.first[1:])):
+                yield part.column("doc_id")[row].as_py(), shingles[low : max(low, high - SHINGLE + 1)]
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (doc_id, shingles), component in zip(each(batch), batch.column("component").to_pylist()):
+                own = np.unique(shingles)
+                columns = [np.full(len(own), doc_id), np.full(len(own), component), own]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "component", "shingle"])
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = batch.column("known")
+            kept = [
+                doc_id for row, (doc_id, shingles) in enumerate(each(batch))
+                if _densest(np.isin(shingles, known[row].values.to_numpy()), similarity, least)[1]
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64())], ["doc_id"])
+
+    held = materialize(documents.join(ids, "doc_id").mapInArrow(spread, "doc_id bigint, component bigint, shingle bigint"), "held")
+    across = held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    known = held.join(across.select("shingle"), "shingle").groupBy("doc_id").agg(F.collect_set("shingle").alias("known"))
+    return documents.join(known, "doc_id").mapInArrow(check, "doc_id bigint").distinct()
+
+
+def _remaining_pairs(
+    documents: DataFrame, holders: DataFrame, links: DataFrame, least_words: int, similarity: float
+) -> DataFrame:
+    """Pairs of holders of a run that no links connect yet, with their ranges."""
+    others = holders.where("holders > 2 and doc_id <> first_id")
+    groups = materialize(connected_components(links.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))), "groups")
+    crowd = others.join(groups, F.col("doc_id") == F.col("node"), "left")
+    crowd = materialize(crowd.select("family", "holders", "doc_id", "start", "end", F.coalesce("component", "doc_id").alias("component")), "crowd")
+    apart = crowd.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    crowd = materialize(crowd.join(apart, "family", "left_semi"), "crowd")
+    few = F.col("holders") <= FEW_HOLDERS
+    many = crowd.where(~few)
+    if not many.isEmpty():
+        common = materialize(_common_texts(documents, many.select("doc_id", "component").distinct(), least_words, similarity), "common")
+        crowd = materialize(crowd.where(few).union(many.join(common, "doc_id").select(*crowd.columns)), "crowd")
+    # Holders linked to most others of their family already need no comparison among themselves.
+    sizes = crowd.groupBy("family", "component").count()
+    bulk = sizes.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("bulk"))
+    spot = F.struct("doc_id", "start", "end")
+    one = crowd.join(bulk, "family").where("component <> bulk").select("family", F.col("component").alias("own"), spot.alias("one"))
+    other = crowd.select("family", "component", spot.alias("other"))
+    pairs = one.join(other, "family").where("own <> component").select("one", "other")
+    later, earlier = F.greatest("one", "other").alias("later"), F.least("one", "other").alias("earlier")
+    return (
+        pairs.where("one.doc_id <> other.doc_id").select(later, earlier)
+        .groupBy(F.col("later.doc_id").alias("doc_id"), F.col("earlier.doc_id").alias("first_id"))
+        .agg(
+            F.min("later.start").alias("start"), F.max("later.end").alias("end"),
+            F.min("earlier.start").alias("first_start"), F.max("earlier.end").alias("first_end"),
+        )
+    )
+
+
+def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8, functions: int = 2) -> DataFrame:
+    """Passages of ``least_words`` or more that documents share with an earlier one.
+
+    Returns doc_id, start, end, first_id, first_start, first_end, similarity
+    and component_id: words ``start`` to ``end`` (exclusive) of a document
+    match those of an earlier one, mostly the one with the smallest doc_id
+    that holds the passage.  Documents that share a passage are linked
+    directly or through others, and component_id is the smallest doc_id that
+    such links reach from both of a row's documents.  A copy of a whole text has one row, which names the
+    first copy.  More hash ``functions`` rule out more runs before they are
+    looked up; the result does not depend on them.  Texts are null, empty or
+    too short without harm: they have no windows.  Passages repeated within
+    one document only are not reported.
+    """
+    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
+    run_words = equal_words(least_words, similarity)
+    texts = materialize(text_windows(documents, run_words, functions).where(F.col("words") >= run_words), "texts")
+    identity = ["words", "text_1", "text_2"]
+    firsts = texts.groupBy(*identity).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    firsts = firsts.where("first_id < last_id").drop("last_id")
+    copies = materialize(texts.join(firsts, identity).where("doc_id <> first_id").select("doc_id", "first_id", "words"), "copies")
+    windows = texts.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("signatures").alias("signature"))
+
+    holders = materialize(run_holders(documents, shared_windows(windows), run_words, functions), "holders")
+    owner = holders.where("doc_id = first_id").select("family", F.col("start").alias("first_start"), F.col("end").alias("first_end"))
+    lowest, highest = ([f(c).alias(c) for c in names] for f, names in ((F.min, ("start", "first_start")), (F.max, ("end", "first_end"))))
+    pairs = holders.where("doc_id <> first_id").join(owner, "family").groupBy("doc_id", "first_id").agg(*lowest, *highest)
+    links = materialize(compared(documents, materialize(pairs, "pairs"), least_words, similarity), "links")
+    rest = materialize(_remaining_pairs(documents, holders, links, least_words, similarity), "pairs")
+    if not rest.isEmpty():
+        links = links.union(compared(documents, rest, least_words, similarity))
+    nothing, whole = F.lit(0), F.col("words")
+    equal = copies.where(whole >= least_words).select(
+        "doc_id", nothing.alias("start"), whole.alias("end"), "first_id", nothing.alias("first_start"), whole.alias("first_end"),
+        F.lit(1.0).alias("similarity"),
+    )
+    links = materialize(links.union(equal).distinct(), "links")
+    groups = connected_components(links.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")))
+    groups = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    return links.join(groups, "doc_id").select(*links.columns, "component_id")

@@ -1,6 +1,7 @@
 """Training-data operators against brute force, on small rows built here; all texts and secrets are made up."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -159,6 +160,44 @@ def test_shared_passages_behind_frequent_phrases(spark):
     assert {(r["doc_id"], r["first_id"]) for r in rows} == {(14, 13), (15, 13)}
 
 
+def edited_passages() -> list[str]:
+    """Texts made up for the tests: edited passages behind common lines and phrases, near copies, and unrelated texts."""
+    shared = prose(500, 70).split()
+    line = shared[20:48]
+    docs = [prose(600 + k, 60) + " " + " ".join(line) + " " + prose(700 + k, 60) for k in range(5)]
+    docs += [prose(800 + k, 60) + " " + " ".join(shared[k : k + 12]) + " " + prose(900 + k, 60) for k in range(0, 57, 3)]
+    for k in (14, 17, 52, 55):
+        docs.append(prose(1000 + k, 90) + " " + " ".join(shared[:k] + [f"edited{k}"] + shared[k + 1 :]) + " " + prose(1100 + k, 70))
+    other = prose(501, 120).split()
+    docs += [" ".join(other[:k] + [f"changed{k}"] + other[k + 1 :]) for k in range(10, 110, 20)]
+    # Two of these hold different parts of a text, so that only a third one links them.
+    long = prose(502, 160)
+    return docs + [" ".join(long.split()[:75]), " ".join(long.split()[85:]), long, long.upper(), None, "", " ".join(line)]
+
+
+@pytest.mark.parametrize("few_holders", [50, 2])
+def test_every_link_between_documents_is_found(spark, monkeypatch, few_holders):
+    monkeypatch.setattr(passages, "FEW_HOLDERS", few_holders)
+    docs = edited_passages()
+    component = list(range(len(docs)))
+    hashed = [hashed_words((text or "").lower()) for text in docs]
+    linked = set()
+    for a, b in itertools.combinations(range(len(docs)), 2):
+        if passages.shared_passages(hashed[b], hashed[a], 50, 0.8):
+            linked |= {a, b}
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string")).collect()
+    assert {(r[end], r["component_id"]) for r in rows for end in ("doc_id", "first_id")} == {(k, component[k]) for k in linked}
+    assert all(passages.shared_passages(hashed[r["doc_id"]], hashed[r["first_id"]], 50, 0.8) for r in rows)
+    assert len({component[k] for k in linked}) == 3
+
+
+def test_similar_passages_have_a_run_of_equal_words():
+    assert passages.equal_words(50, 0.8) == 25
+    assert passages.equal_words(50, 1.0) == 50
+
+
 def hashed_words(text: str) -> np.ndarray:
     return np.array([xxhash.xxh32_intdigest(word) for word in text.split()], dtype=np.uint32)
 
