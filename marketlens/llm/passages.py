@@ -13,9 +13,12 @@ few of them, though it has very many passages.
 3. The holders of a run are compared word by word with the first of them.
    Those that no links connect after that are compared with each other, so two
    documents that are alike only to each other are found too.
-4. A run that very many documents hold is mostly a common line.  Before its
-   holders are compared with each other, those drop out of which no passage
-   consists of shingles that documents not linked to them have as well.
+4. A run that many documents hold is mostly a common line or one word over and
+   over.  Before its holders are compared with each other, those drop out of
+   which no passage consists of shingles that documents not linked to them
+   have as well.
+5. The others are compared in small parts first.  That links most of those that
+   are alike, and only documents that still are not linked are compared with all.
 """
 
 from __future__ import annotations
@@ -35,8 +38,8 @@ from marketlens.sources.stored import materialize
 SHINGLE = 5
 # The lowest bits of a signature hold the number of its hash function.
 FUNCTION_BITS = 4
-# Up to this many holders of a run are compared with each other without a further look.
-FEW_HOLDERS = 50
+# About this many holders of a run are compared with each other before those still unconnected are compared with all.
+FEW_HOLDERS = 8
 
 
 def compact_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -344,6 +347,31 @@ def compared(documents: DataFrame, pairs: DataFrame, least_words: int, similarit
     return ours.join(theirs, ["member_id", "first_id"]).mapInArrow(verify, schema)
 
 
+def _may_share(shingles: np.ndarray, known: np.ndarray, similarity: float, least: int) -> bool:
+    """Whether a passage of ``least`` shingles or more may have ``similarity`` of its distinct shingles in ``known``.
+
+    Distinct shingles are counted exactly in the first ``least`` places of a
+    passage.  Beyond them, the count of known ones may be too high and that of
+    the others too low, so no such passage is missed.
+    """
+    n = len(shingles)
+    if n < least:
+        return False
+    shared = np.isin(shingles, known)
+    at, before = np.arange(n), np.full(n, -1)
+    order = np.argsort(shingles, kind="stable")
+    again = np.flatnonzero(shingles[order[1:]] == shingles[order[:-1]])
+    before[order[again + 1]] = order[again]
+    value = np.where(shared, 1 - similarity, -similarity)
+    # A place counts in the windows that begin after the shingle's last place before it.
+    begin = np.maximum(np.maximum(before, at - least) + 1, 0)
+    change = np.bincount(begin, value, n + 1) - np.bincount(at + 1, value, n + 1)
+    inside = np.cumsum(change)[: n - least + 1]
+    total = np.append(0.0, np.cumsum(np.where(np.where(shared, before < at - least, before < 0), value, 0.0)))[least:]
+    beyond = np.maximum.accumulate(total[::-1])[::-1] - total
+    return bool((inside + beyond).max() > -1e-6)
+
+
 def _common_texts(documents: DataFrame, ids: DataFrame, least_words: int, similarity: float) -> DataFrame:
     """Those of the documents ``ids`` (doc_id, component) that may share a passage with one of another component.
 
@@ -370,7 +398,7 @@ def _common_texts(documents: DataFrame, ids: DataFrame, least_words: int, simila
             known = batch.column("known")
             kept = [
                 doc_id for row, (doc_id, shingles) in enumerate(each(batch))
-                if _densest(np.isin(shingles, known[row].values.to_numpy()), similarity, least)[1]
+                if _may_share(shingles, known[row].values.to_numpy(), similarity, least)
             ]
             yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64())], ["doc_id"])
 
@@ -380,31 +408,32 @@ def _common_texts(documents: DataFrame, ids: DataFrame, least_words: int, simila
     return documents.join(known, "doc_id").mapInArrow(check, "doc_id bigint").distinct()
 
 
-def _remaining_pairs(
-    documents: DataFrame, holders: DataFrame, links: DataFrame, least_words: int, similarity: float
-) -> DataFrame:
-    """Pairs of holders of a run that no links connect yet, with their ranges."""
-    others = holders.where("holders > 2 and doc_id <> first_id")
-    groups = materialize(connected_components(links.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))), "groups")
-    crowd = others.join(groups, F.col("doc_id") == F.col("node"), "left")
-    crowd = materialize(crowd.select("family", "holders", "doc_id", "start", "end", F.coalesce("component", "doc_id").alias("component")), "crowd")
+def _apart(holders: DataFrame, links: DataFrame) -> DataFrame:
+    """The holders of runs whose holders ``links`` do not connect yet, with their components."""
+    groups = connected_components(links.select(F.col("first_id").alias("a"), F.col("doc_id").alias("b")))
+    crowd = holders.join(groups, F.col("doc_id") == F.col("node"), "left")
+    crowd = materialize(crowd.select("family", "doc_id", "start", "end", F.coalesce("component", "doc_id").alias("component")), "crowd")
     apart = crowd.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    crowd = materialize(crowd.join(apart, "family", "left_semi"), "crowd")
-    few = F.col("holders") <= FEW_HOLDERS
-    many = crowd.where(~few)
-    if not many.isEmpty():
-        common = materialize(_common_texts(documents, many.select("doc_id", "component").distinct(), least_words, similarity), "common")
-        crowd = materialize(crowd.where(few).union(many.join(common, "doc_id").select(*crowd.columns)), "crowd")
+    return materialize(crowd.join(apart, "family", "left_semi"), "crowd")
+
+
+def _pairs_within(crowd: DataFrame, together: int | None = None) -> DataFrame:
+    """Pairs of unconnected holders of a run, with their ranges: all, or those in parts of about ``together`` holders."""
     # Holders linked to most others of their family already need no comparison among themselves.
     sizes = crowd.groupBy("family", "component").count()
-    bulk = sizes.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("bulk"))
-    spot = F.struct("doc_id", "start", "end")
-    one = crowd.join(bulk, "family").where("component <> bulk").select("family", F.col("component").alias("own"), spot.alias("one"))
-    other = crowd.select("family", "component", spot.alias("other"))
-    pairs = one.join(other, "family").where("own <> component").select("one", "other")
-    later, earlier = F.greatest("one", "other").alias("later"), F.least("one", "other").alias("earlier")
+    families = sizes.groupBy("family").agg(
+        F.max_by("component", F.struct("count", "component")).alias("bulk"),
+        (F.pow(F.lit(2), F.greatest(F.floor(F.log2(F.sum("count") / together)), F.lit(0))) if together else F.lit(1))
+        .cast("bigint").alias("parts"),
+    )
+    # Parts are halves of halves, so mostly the same documents meet in all their families.
+    dealt = crowd.join(families, "family").select(
+        "family", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), "component", "bulk", F.struct("doc_id", "start", "end").alias("spot")
+    )
+    one = dealt.where("component <> bulk").select("family", "part", F.col("component").alias("own"), F.col("spot").alias("one"))
+    pairs = one.join(dealt, ["family", "part"]).where("own <> component and (component = bulk or one.doc_id < spot.doc_id)")
     return (
-        pairs.where("one.doc_id <> other.doc_id").select(later, earlier)
+        pairs.select(F.greatest("one", "spot").alias("later"), F.least("one", "spot").alias("earlier"))
         .groupBy(F.col("later.doc_id").alias("doc_id"), F.col("earlier.doc_id").alias("first_id"))
         .agg(
             F.min("later.start").alias("start"), F.max("later.end").alias("end"),
@@ -413,6 +442,23 @@ def _remaining_pairs(
     )
 
 
+def _remaining_links(
+    documents: DataFrame, holders: DataFrame, links: DataFrame, least_words: int, similarity: float
+) -> DataFrame:
+    """``links`` and those between holders of a run that they do not connect yet."""
+    crowd = _apart(holders.where("holders > 2 and doc_id <> first_id"), links)
+    common = _common_texts(documents, crowd.select("doc_id", "component").distinct(), least_words, similarity)
+    crowd = materialize(crowd.join(common, "doc_id"), "crowd")
+    for together in (FEW_HOLDERS, None):
+        if crowd.isEmpty():
+            break
+        pairs = materialize(_pairs_within(crowd, together), "pairs")
+        links = materialize(links.union(compared(documents, pairs, least_words, similarity)), "links")
+        if together:
+            crowd = _apart(crowd.drop("component"), links)
+    return links
+
+
 def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8, functions: int = 2) -> DataFrame:
     """Passages of ``least_words`` or more that documents share with an earlier one.
 
@@ -441,9 +487,7 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, similarity: f
     lowest, highest = ([f(c).alias(c) for c in names] for f, names in ((F.min, ("start", "first_start")), (F.max, ("end", "first_end"))))
     pairs = holders.where("doc_id <> first_id").join(owner, "family").groupBy("doc_id", "first_id").agg(*lowest, *highest)
     links = materialize(compared(documents, materialize(pairs, "pairs"), least_words, similarity), "links")
-    rest = materialize(_remaining_pairs(documents, holders, links, least_words, similarity), "pairs")
-    if not rest.isEmpty():
-        links = links.union(compared(documents, rest, least_words, similarity))
+    links = _remaining_links(documents, holders, links, least_words, similarity)
     nothing, whole = F.lit(0), F.col("words")
     equal = copies.where(whole >= least_words).select(
         "doc_id", nothing.alias("start"), whole.alias("end"), "first_id", nothing.alias("first_start"), whole.alias("first_end"),

@@ -193,6 +193,32 @@ def test_every_link_between_documents_is_found(spark, monkeypatch, few_holders):
     assert len({component[k] for k in linked}) == 3
 
 
+def test_holders_of_a_common_run_are_not_all_compared(spark, monkeypatch):
+    sizes = []
+
+    def counted(documents, pairs, *rest):
+        sizes.append(pairs.count())
+        return compared(documents, pairs, *rest)
+
+    compared = passages.compared
+    monkeypatch.setattr(passages, "compared", counted)
+    # Made up for the test: one word over and over, first too few times for a passage and then often enough.
+    docs = [prose(2000 + k, 60) + " for" * (30 + k % 15) + " " + prose(2100 + k, 60) for k in range(40)]
+    docs += [prose(2200 + k, 60) + " for" * 60 + " " + prose(2300 + k, 60) for k in range(40)]
+    rows = passages.repeated_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string")).collect()
+    assert {(r[end], r["component_id"]) for r in rows for end in ("doc_id", "first_id")} == {(k, 40) for k in range(40, 80)}
+    assert sum(sizes) < 600
+
+
+def test_passages_of_mostly_other_shingles_are_ruled_out():
+    known = np.arange(1000, 1050)
+    assert passages._may_share(np.concatenate([np.arange(30), known[:41], np.arange(30, 35)]), known, 0.8, 46)
+    assert not passages._may_share(np.concatenate([np.arange(30), known[:30], np.arange(30, 60)]), known, 0.8, 46)
+    # One known shingle that stands many times counts once.
+    assert not passages._may_share(np.concatenate([np.arange(30), np.full(45, 1000), np.arange(30, 60)]), known, 0.8, 46)
+    assert passages._may_share(np.concatenate([np.arange(30), np.full(46, 1000), np.arange(30, 60)]), known, 0.8, 46)
+
+
 def test_similar_passages_have_a_run_of_equal_words():
     assert passages.equal_words(50, 0.8) == 25
     assert passages.equal_words(50, 1.0) == 50
